@@ -95,3 +95,9 @@ def build_marts(spark: SparkSession, sources: dict[str, DataFrame], target: str,
 
 def model_names() -> list[str]:
     return list(MODEL_NAMES)
+
+
+def table_census(spark: SparkSession, namespace: str) -> DataFrame:
+    """Every table registered in ``namespace`` with its row count."""
+    names = sorted({t.name.lower() for t in spark.catalog.listTables(namespace) if not t.isTemporary})
+    return labelled_counts({n: spark.table(f"`{namespace}`.`{n}`") for n in names})
