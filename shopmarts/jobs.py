@@ -429,3 +429,10 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def sample_orders_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     from shopmarts.plans import approx
     return approx.sample_orders_by_country(models(spark, source_dir).fct_orders)
+
+
+def clean_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Clean and quarantined copies of the four sources; returns per-table counts."""
+    from shopmarts.plans.cleaning import write_clean_sources
+    from shopmarts.session import fresh_dir
+    return write_clean_sources(_sources(spark, source_dir), target or fresh_dir(spark, "clean"), spark)
