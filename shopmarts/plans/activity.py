@@ -119,3 +119,93 @@ def product_view_conversion(acts: DataFrame, enriched: DataFrame) -> DataFrame:
         F.coalesce("units", F.lit(0)).cast("long").alias("units"),
         F.when(F.col("views") > 0, F.lit(100.0) * F.coalesce("units", F.lit(0)) / F.col("views"))
         .cast("double").alias("units_per_100_views"))
+
+
+# Reference SQL (DuckDB) stating what each report returns, over the raw tables as views.
+SESSIONIZE_ACTIVITIES_SQL = """
+SELECT session_id, min(user_id) AS user_id, min(activity_timestamp) AS started_at,
+       max(activity_timestamp) AS ended_at, count(*) AS events,
+       count(*) FILTER (WHERE activity_type = 'page_view') AS page_views,
+       count(DISTINCT page_url) AS distinct_urls,
+       CAST(coalesce(sum(CASE WHEN duration_seconds >= 0 THEN duration_seconds END), 0) AS BIGINT) AS total_duration_seconds,
+       coalesce(bool_or(activity_type = 'checkout'), false) AS has_checkout
+FROM user_activities WHERE session_id IS NOT NULL GROUP BY session_id
+"""
+
+SESSION_BY_GAP_SQL = """
+WITH e AS (
+  SELECT user_id, activity_id, activity_timestamp, activity_type,
+         lag(activity_timestamp) OVER (PARTITION BY user_id ORDER BY activity_timestamp, activity_id) AS prev_ts
+  FROM user_activities WHERE user_id IS NOT NULL
+), s AS (
+  SELECT *, sum(CASE WHEN prev_ts IS NULL OR date_diff('microsecond', prev_ts, activity_timestamp) > 1800000000
+                     THEN 1 ELSE 0 END)
+            OVER (PARTITION BY user_id ORDER BY activity_timestamp, activity_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM e
+)
+SELECT user_id, min(activity_timestamp) AS session_start, max(activity_timestamp) AS session_end,
+       count(*) AS events, count(DISTINCT activity_type) AS distinct_types
+FROM s GROUP BY user_id, sid
+"""
+
+ACTIVITY_FUNNEL_SQL = """
+WITH s AS (
+  SELECT session_id, CAST(min(activity_timestamp) AS DATE) AS activity_date,
+         bool_or(activity_type = 'page_view') AS v, bool_or(activity_type = 'add_to_cart') AS c,
+         bool_or(activity_type = 'checkout') AS o
+  FROM user_activities WHERE session_id IS NOT NULL GROUP BY session_id)
+SELECT activity_date, count(*) AS sessions, count(*) FILTER (WHERE v) AS viewed,
+       count(*) FILTER (WHERE c) AS carted, count(*) FILTER (WHERE o) AS checked_out
+FROM s GROUP BY activity_date
+"""
+
+CHECKOUT_CONVERSION_SQL = """
+WITH c AS (
+  SELECT DISTINCT user_id, CAST(activity_timestamp AS DATE) AS activity_date
+  FROM user_activities WHERE activity_type = 'checkout' AND user_id IS NOT NULL
+), o AS (SELECT DISTINCT customer_id, order_date FROM shop_orders)
+SELECT c.activity_date, count(*) AS checkout_users,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM o WHERE o.customer_id = c.user_id AND o.order_date = c.activity_date)) AS converted_users,
+       CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM o WHERE o.customer_id = c.user_id AND o.order_date = c.activity_date)) AS DOUBLE) / count(*) AS conversion_rate
+FROM c GROUP BY c.activity_date
+"""
+
+TOP_PAGES_SQL = """
+WITH p AS (
+  SELECT split_part(page_url, '?', 1) AS path, count(*) AS visits, count(DISTINCT user_id) AS users
+  FROM user_activities WHERE page_url IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY visits DESC, path) AS INT) AS "rank", path, visits, users
+FROM p ORDER BY visits DESC, path LIMIT 20
+"""
+
+LATE_ARRIVALS_REPORT_SQL = """
+SELECT CAST(activity_timestamp AS DATE) AS activity_date, count(*) AS events,
+       count(*) FILTER (WHERE date_diff('microsecond', activity_timestamp, created_at) > 3600000000) AS late_events,
+       CAST(trunc(max(date_diff('microsecond', activity_timestamp, created_at)) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM user_activities GROUP BY 1
+"""
+
+
+def _product_view_sql() -> str:
+    from shopmarts.plans.models import MODELS_CTE_SQL
+    return MODELS_CTE_SQL + """, views AS (
+  SELECT TRY_CAST(substr(page_url, 11) AS BIGINT) AS product_id,
+         CAST(date_trunc('month', activity_timestamp) AS DATE) AS month,
+         count(*) AS views, count(DISTINCT user_id) AS viewers
+  FROM user_activities
+  WHERE activity_type = 'page_view' AND regexp_full_match(page_url, '/products/[0-9]+')
+    AND TRY_CAST(substr(page_url, 11) AS BIGINT) IS NOT NULL
+  GROUP BY 1, 2
+), units AS (
+  SELECT product_id, order_month AS month, sum(quantity) AS units FROM int_order_items_enriched
+  WHERE order_status = 'completed' GROUP BY 1, 2
+)
+SELECT coalesce(v.product_id, u.product_id) AS product_id, coalesce(v.month, u.month) AS month,
+       CAST(coalesce(v.views, 0) AS BIGINT) AS views, CAST(coalesce(v.viewers, 0) AS BIGINT) AS viewers,
+       CAST(coalesce(u.units, 0) AS BIGINT) AS units,
+       CASE WHEN v.views > 0 THEN 100.0 * coalesce(u.units, 0) / v.views END AS units_per_100_views
+FROM views v FULL OUTER JOIN units u ON v.product_id = u.product_id AND v.month = u.month
+"""
+
+
+PRODUCT_VIEW_CONVERSION_SQL = _product_view_sql()

@@ -129,3 +129,74 @@ def duplicate_rows_report(sources: dict[str, DataFrame]) -> DataFrame:
             (F.col("row_count") - F.col("distinct_rows")).alias("extra_copies"),
             "conflicting_keys"))
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB) for the check reports, over the raw tables as views.
+CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST({k} AS BIGINT) AS key_value, count(*) AS n_records "
+    f"FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1"
+    for t, k in SOURCE_KEYS.items())
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({SOURCE_KEYS[t]} AS BIGINT) AS row_key "
+    f"FROM {t} WHERE {c} IS NULL"
+    for t, cols in REQUIRED_SOURCE_COLUMNS.items() for c in cols)
+
+CHECK_ACCEPTED_STATUS_SQL = (
+    "SELECT status, count(*) AS n_records FROM shop_orders WHERE status IS NOT NULL AND status NOT IN ("
+    + ", ".join(f"'{s}'" for s in ORDER_STATUSES) + ") GROUP BY status")
+
+CHECK_ORPHAN_ORDERS_SQL = """
+SELECT o.order_id, o.customer_id FROM shop_orders o
+WHERE o.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id)
+"""
+
+CHECK_ORPHAN_LINES_SQL = """
+SELECT i.order_item_id, 'order' AS missing, i.order_id AS missing_id FROM order_items i
+WHERE i.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_id)
+UNION ALL
+SELECT i.order_item_id, 'product' AS missing, i.product_id AS missing_id FROM order_items i
+WHERE i.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id)
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name,
+       (SELECT count(*) FROM {t}) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+       (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS extra_copies,
+       (SELECT count(*) FROM (SELECT {k} FROM (SELECT DISTINCT * FROM {t}) GROUP BY {k} HAVING count(*) > 1))
+         AS conflicting_keys"""
+    for t, k in SOURCE_KEYS.items())
+
+SOURCE_GATE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, count(*) = 0 AS is_empty FROM {t}"
+    for t in SOURCE_KEYS)
+
+ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in [*SOURCE_KEYS, "payment_transactions", "user_activities", "inventory"])
+
+
+def _suite_sql() -> str:
+    from shopmarts.plans.models import MODELS_CTE_SQL
+    parts = []
+    for c in declared_checks():
+        rel = c.table
+        if c.kind == "unique":
+            q = (f"SELECT count(*) FROM (SELECT {c.column} FROM {rel} WHERE {c.column} IS NOT NULL "
+                 f"GROUP BY {c.column} HAVING count(*) > 1)")
+        elif c.kind == "not_null":
+            q = f"SELECT count(*) FROM {rel} WHERE {c.column} IS NULL"
+        elif c.kind == "accepted_values":
+            vals = ", ".join(f"'{v}'" for v in c.values)
+            q = f"SELECT count(DISTINCT {c.column}) FROM {rel} WHERE {c.column} NOT IN ({vals})"
+        else:
+            q = (f"SELECT count(*) FROM {rel} x WHERE x.{c.column} IS NOT NULL AND NOT EXISTS "
+                 f"(SELECT 1 FROM {c.parent} p WHERE p.{c.parent_field} = x.{c.column})")
+        parts.append(f"SELECT '{c.table}' AS table_name, '{c.column}' AS column_name, '{c.kind}' AS check_name, "
+                     f"({q}) AS failures, ({q}) = 0 AS passed")
+    return MODELS_CTE_SQL + "\nUNION ALL\n".join(parts)
+
+
+QUALITY_SUITE_SQL = _suite_sql()

@@ -133,3 +133,100 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
     return (groups.join(sizes, "component").where(F.col("group_size") > 1)
             .select("customer_id", F.col("component").alias("group_id"),
                     F.col("group_size").cast("long")))
+
+
+# Reference SQL (DuckDB) stating what each report returns, over the raw tables as views.
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH signups AS (
+  SELECT customer_id, CAST(date_trunc('month', min(signup_date)) AS DATE) AS cohort_month
+  FROM customers WHERE signup_date IS NOT NULL GROUP BY customer_id
+), sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM signups GROUP BY cohort_month
+), act AS (
+  SELECT s.cohort_month, o.customer_id,
+         CAST((year(o.order_date) * 12 + month(o.order_date)) - (year(s.cohort_month) * 12 + month(s.cohort_month)) AS INT) AS months_since_signup
+  FROM shop_orders o JOIN signups s ON o.customer_id = s.customer_id
+  WHERE o.status = 'completed' AND o.order_date IS NOT NULL
+)
+SELECT a.cohort_month, a.months_since_signup, z.cohort_size, count(DISTINCT a.customer_id) AS active_customers,
+       CAST(count(DISTINCT a.customer_id) AS DOUBLE) / z.cohort_size AS retention
+FROM act a JOIN sizes z USING (cohort_month)
+GROUP BY a.cohort_month, a.months_since_signup, z.cohort_size
+"""
+
+CUSTOMER_RFM_SQL = """
+WITH per_order AS (
+  SELECT customer_id, order_id, max(total_amount) AS amount, max(order_date) AS order_date
+  FROM shop_orders WHERE status = 'completed' AND customer_id IS NOT NULL GROUP BY customer_id, order_id
+), rfm AS (
+  SELECT customer_id, CAST(datediff('day', max(order_date), DATE '2026-01-02') AS INT) AS recency_days,
+         count(*) AS frequency, CAST(sum(amount) AS DECIMAL(28,2)) AS monetary
+  FROM per_order GROUP BY customer_id
+), ranked AS (
+  SELECT *, row_number() OVER (ORDER BY recency_days ASC NULLS LAST, customer_id) AS rr,
+            row_number() OVER (ORDER BY frequency DESC NULLS LAST, customer_id) AS fr,
+            row_number() OVER (ORDER BY monetary DESC NULLS LAST, customer_id) AS mr,
+            count(*) OVER () AS n
+  FROM rfm
+)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(5 - floor(5 * (rr - 1) / n) AS INT) AS r_score,
+       CAST(5 - floor(5 * (fr - 1) / n) AS INT) AS f_score,
+       CAST(5 - floor(5 * (mr - 1) / n) AS INT) AS m_score
+FROM ranked
+"""
+
+REPEAT_PURCHASE_RATE_SQL = """
+WITH buys AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month
+  FROM shop_orders WHERE status = 'completed' AND customer_id IS NOT NULL AND order_date IS NOT NULL
+), firsts AS (SELECT customer_id, min(order_month) AS first_month FROM buys GROUP BY customer_id)
+SELECT b.order_month, count(*) AS buyers, count(*) FILTER (WHERE b.order_month > f.first_month) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE b.order_month > f.first_month) AS DOUBLE) / count(*) AS repeat_rate
+FROM buys b JOIN firsts f USING (customer_id) GROUP BY b.order_month
+"""
+
+CUSTOMER_ORDER_GAPS_SQL = """
+WITH days AS (
+  SELECT DISTINCT customer_id, order_date FROM shop_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+), gaps AS (
+  SELECT customer_id, order_date,
+         datediff('day', lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date), order_date) AS gap
+  FROM days
+)
+SELECT customer_id, count(*) AS order_days,
+       CAST(datediff('day', min(order_date), max(order_date)) AS DOUBLE) / (count(*) - 1) AS mean_gap_days,
+       CAST(max(gap) AS INT) AS max_gap_days
+FROM gaps GROUP BY customer_id HAVING count(*) >= 2
+"""
+
+CUSTOMER_ORDER_HISTORY_SQL = """
+WITH rows_ AS (
+  SELECT DISTINCT * FROM shop_orders WHERE customer_id IS NOT NULL AND order_timestamp IS NOT NULL
+), w AS (
+  SELECT customer_id, order_id,
+         row_number() OVER (PARTITION BY customer_id ORDER BY order_timestamp, order_id, total_amount NULLS FIRST, status NULLS FIRST) AS order_number,
+         sum(CASE WHEN status = 'completed' THEN total_amount ELSE 0 END) OVER (
+             PARTITION BY customer_id ORDER BY order_timestamp, order_id, total_amount NULLS FIRST, status NULLS FIRST
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_completed,
+         datediff('day', lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_timestamp, order_id, total_amount NULLS FIRST, status NULLS FIRST), order_date) AS days_since_previous
+  FROM rows_
+)
+SELECT customer_id, order_id, order_number, CAST(running_completed AS DECIMAL(28,2)) AS running_completed,
+       CAST(days_since_previous AS INT) AS days_since_previous
+FROM w
+"""
+
+CUSTOMER_IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT customer_id, lower(trim(email)) AS email FROM customers
+  WHERE email IS NOT NULL AND trim(email) <> '' AND customer_id IS NOT NULL
+), edges AS (
+  SELECT DISTINCT a.customer_id AS src, b.customer_id AS dst FROM links a JOIN links b ON a.email = b.email
+), reach(src, dst) AS (
+  SELECT src, dst FROM edges
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src
+)
+SELECT src AS customer_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size
+FROM reach GROUP BY src HAVING count(DISTINCT dst) > 1
+"""

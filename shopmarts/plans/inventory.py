@@ -63,3 +63,75 @@ def snapshot_inventory(inventory: DataFrame, changes: DataFrame) -> DataFrame:
     return version_history(inventory, changes, "inventory_id", "change_seq", cols,
                            valid_from="updated_at", deleted_at="commit_ts").select(
         "inventory_id", "version_seq", *cols, "valid_from", "valid_to", "is_current")
+
+
+# Reference SQL (DuckDB) stating what each report returns, over the raw tables as views.
+CURRENT_INVENTORY_CTE_SQL = """
+WITH ev AS (
+  SELECT inventory_id, -9223372036854775808 AS change_seq, 'B' AS op, product_id, warehouse_location,
+         quantity_available, quantity_reserved, last_restocked_at, updated_at FROM inventory
+  UNION ALL
+  SELECT inventory_id, change_seq, op, product_id, warehouse_location, quantity_available, quantity_reserved,
+         last_restocked_at, updated_at FROM inventory_changes
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY inventory_id ORDER BY change_seq DESC) AS rn FROM ev
+), current_inventory AS (
+  SELECT inventory_id, product_id, warehouse_location, quantity_available, quantity_reserved,
+         last_restocked_at, updated_at
+  FROM ranked WHERE rn = 1 AND op <> 'D'
+)
+"""
+
+APPLY_INVENTORY_CHANGES_SQL = CURRENT_INVENTORY_CTE_SQL + "SELECT * FROM current_inventory"
+
+INVENTORY_POSITION_SQL = CURRENT_INVENTORY_CTE_SQL + """
+SELECT product_id, count(*) AS warehouses, CAST(sum(quantity_available) AS BIGINT) AS available,
+       CAST(sum(quantity_reserved) AS BIGINT) AS reserved,
+       CAST(sum(quantity_available) - sum(quantity_reserved) AS BIGINT) AS free_units
+FROM current_inventory WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+WAREHOUSE_SUMMARY_SQL = CURRENT_INVENTORY_CTE_SQL + """
+SELECT warehouse_location, count(DISTINCT product_id) AS products,
+       CAST(sum(quantity_available) AS BIGINT) AS available, CAST(sum(quantity_reserved) AS BIGINT) AS reserved,
+       count(*) FILTER (WHERE quantity_available <= 0) AS out_of_stock
+FROM current_inventory GROUP BY warehouse_location
+"""
+
+SNAPSHOT_INVENTORY_SQL = """
+WITH ev AS (
+  SELECT inventory_id, 0 AS version_seq, 'B' AS op, product_id, warehouse_location, quantity_available,
+         quantity_reserved, updated_at AS valid_from, CAST(NULL AS TIMESTAMP) AS event_time
+  FROM inventory
+  UNION ALL
+  SELECT DISTINCT inventory_id, change_seq, op, product_id, warehouse_location, quantity_available,
+         quantity_reserved, updated_at, CASE WHEN op = 'D' THEN commit_ts ELSE updated_at END
+  FROM inventory_changes
+), linked AS (
+  SELECT *, lead(event_time) OVER (PARTITION BY inventory_id ORDER BY version_seq) AS valid_to FROM ev
+)
+SELECT inventory_id, version_seq, product_id, warehouse_location, quantity_available, quantity_reserved,
+       valid_from, valid_to, valid_to IS NULL AS is_current
+FROM linked WHERE op <> 'D'
+"""
+
+
+def _stockout_sql() -> str:
+    from shopmarts.plans.models import MODELS_CTE_SQL
+    inv = CURRENT_INVENTORY_CTE_SQL.strip()[len("WITH"):]
+    return MODELS_CTE_SQL + ", " + inv + """, demand AS (
+  SELECT product_id, CAST(sum(quantity) AS DOUBLE) / 30 AS daily_demand FROM int_order_items_enriched
+  WHERE order_status = 'completed' AND order_date BETWEEN DATE '2025-12-02' AND DATE '2025-12-31'
+  GROUP BY product_id HAVING sum(quantity) > 0
+), free AS (
+  SELECT product_id, sum(quantity_available) - sum(quantity_reserved) AS free_units
+  FROM current_inventory WHERE product_id IS NOT NULL GROUP BY product_id
+)
+SELECT d.product_id, CAST(coalesce(f.free_units, 0) AS BIGINT) AS free_units, d.daily_demand,
+       coalesce(f.free_units, 0) / d.daily_demand AS days_of_cover
+FROM demand d LEFT JOIN free f USING (product_id)
+WHERE coalesce(f.free_units, 0) / d.daily_demand < 14
+"""
+
+
+STOCKOUT_RISK_SQL = _stockout_sql()

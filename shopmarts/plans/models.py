@@ -235,3 +235,34 @@ DIM_CUSTOMERS_SQL = MODELS_CTE_SQL + "SELECT * FROM dim_customers"
 DIM_PRODUCTS_SQL = MODELS_CTE_SQL + "SELECT * FROM dim_products"
 FCT_ORDERS_SQL = MODELS_CTE_SQL + "SELECT * FROM fct_orders"
 DAILY_SALES_SUMMARY_SQL = MODELS_CTE_SQL + "SELECT * FROM daily_sales_summary"
+
+
+def _model_counts_sql(names: list[str], label: str) -> str:
+    return MODELS_CTE_SQL + "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS {label}, count(*) AS row_count FROM {n}" for n in names)
+
+
+BUILD_MARTS_SQL = _model_counts_sql(
+    ["dim_customers", "dim_products", "fct_orders", "daily_sales_summary"], "table_name")
+PUBLISH_VIEWS_SQL = _model_counts_sql(MODEL_NAMES, "view_name")
+ACTIVE_CUSTOMERS_SQL = MODELS_CTE_SQL + "SELECT * FROM dim_customers WHERE days_since_last_order <= 90"
+DAILY_SALES_NEWEST_FIRST_SQL = MODELS_CTE_SQL + "SELECT * FROM daily_sales_summary ORDER BY sales_date DESC NULLS LAST"
+WRITE_DIMENSIONS_SORTED_SQL = MODELS_CTE_SQL + """
+SELECT 'dim_customers' AS table_name, count(*) AS row_count, min(customer_id) AS min_key, max(customer_id) AS max_key
+FROM dim_customers
+UNION ALL
+SELECT 'dim_products', count(*), min(product_id), max(product_id) FROM dim_products
+"""
+WRITE_MONTHLY_PARTITIONED_SQL = MODELS_CTE_SQL + """
+SELECT 'shop_orders' AS table_name, CAST(year(order_date) * 100 + month(order_date) AS INT) AS ym, count(*) AS row_count
+FROM shop_orders GROUP BY 2
+UNION ALL
+SELECT 'fct_orders', CAST(year(order_date) * 100 + month(order_date) AS INT), count(*) FROM fct_orders GROUP BY 2
+UNION ALL
+SELECT 'daily_sales_summary', CAST(year(sales_date) * 100 + month(sales_date) AS INT), count(*)
+FROM daily_sales_summary GROUP BY 2
+"""
+LATEST_ACTIVITIES_SQL = """
+SELECT activity_id, user_id, activity_type, activity_timestamp FROM user_activities
+ORDER BY activity_timestamp DESC, activity_id DESC LIMIT 100
+"""

@@ -59,3 +59,43 @@ def payment_failure_rate(payments: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("transaction_status") == "failed", F.lit(1))).alias("failed"))
             .select("payment_method", "month", F.col("attempts").cast("long"), F.col("failed").cast("long"),
                     (F.col("failed") / F.col("attempts")).cast("double").alias("failure_rate")))
+
+
+# Reference SQL (DuckDB) stating what each report returns, over the raw tables as views.
+PAYMENT_RECONCILIATION_SQL = """
+WITH h AS (SELECT order_id, max(total_amount) AS order_amount FROM shop_orders GROUP BY order_id),
+p AS (SELECT order_id, sum(transaction_amount) AS paid FROM payment_transactions
+      WHERE transaction_status = 'completed' GROUP BY order_id),
+j AS (SELECT h.order_id, h.order_amount, CAST(coalesce(p.paid, 0) AS DECIMAL(28,2)) AS paid_amount
+      FROM h LEFT JOIN p USING (order_id))
+SELECT order_id, order_amount, paid_amount, CAST(paid_amount - order_amount AS DECIMAL(29,2)) AS difference,
+       CASE WHEN order_amount IS NULL THEN 'unknown'
+            WHEN paid_amount = 0 AND order_amount > 0 THEN 'unpaid'
+            WHEN paid_amount - order_amount = 0 THEN 'matched'
+            WHEN paid_amount - order_amount < 0 THEN 'underpaid'
+            ELSE 'overpaid' END AS state
+FROM j
+"""
+
+ORDER_PAYMENT_STATUS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY transaction_timestamp DESC, transaction_id DESC) AS rn,
+         count(*) OVER (PARTITION BY order_id) AS attempts
+  FROM payment_transactions)
+SELECT order_id, attempts, transaction_status AS last_status, payment_method AS last_method,
+       transaction_timestamp AS last_at
+FROM r WHERE rn = 1
+"""
+
+PAYMENT_METHOD_DAILY_SQL = """
+SELECT CAST(transaction_timestamp AS DATE) AS payment_date, payment_method, transaction_status,
+       count(*) AS transactions, CAST(sum(transaction_amount) AS DECIMAL(28,2)) AS amount
+FROM payment_transactions GROUP BY 1, 2, 3
+"""
+
+PAYMENT_FAILURE_RATE_SQL = """
+SELECT payment_method, CAST(date_trunc('month', transaction_timestamp) AS DATE) AS month, count(*) AS attempts,
+       count(*) FILTER (WHERE transaction_status = 'failed') AS failed,
+       CAST(count(*) FILTER (WHERE transaction_status = 'failed') AS DOUBLE) / count(*) AS failure_rate
+FROM payment_transactions GROUP BY 1, 2
+"""

@@ -169,3 +169,101 @@ def basket_pairs(enriched: DataFrame, min_orders: int = 20) -> DataFrame:
             .select("product_a", "product_b", F.col("together").cast("long"),
                     (F.col("together") / F.col("_oa")).cast("double").alias("confidence_ab"),
                     (F.col("together") / F.col("_ob")).cast("double").alias("confidence_ba")))
+
+
+# Reference SQL (DuckDB) stating what each report returns, over the raw tables as views.
+def _with(extra_ctes: str, select: str) -> str:
+    from shopmarts.plans.models import MODELS_CTE_SQL
+    return MODELS_CTE_SQL + (f", {extra_ctes}\n" if extra_ctes else "") + select
+
+
+def _ratio(a: str, b: str) -> str:
+    from shopmarts.plans.models import _ratio_or_zero_sql
+    return _ratio_or_zero_sql(a, b, 4)
+
+
+CATEGORY_MONTHLY_SALES_SQL = _with("", f"""
+SELECT category, order_month, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(line_total) AS DECIMAL(28,4)) AS revenue, CAST(sum(line_profit) AS DECIMAL(28,4)) AS profit,
+       {_ratio('sum(line_profit)', 'sum(line_total)')} AS margin_pct
+FROM int_order_items_enriched WHERE order_status = 'completed' GROUP BY category, order_month""")
+
+COUNTRY_MONTHLY_SALES_SQL = _with("", """
+SELECT country, order_month, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+       CAST(sum(total_revenue) AS DECIMAL(28,4)) AS revenue, CAST(sum(total_profit) AS DECIMAL(28,4)) AS profit
+FROM fct_orders WHERE status = 'completed' GROUP BY country, order_month""")
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = _with("""rev AS (
+  SELECT category, product_id, CAST(sum(line_total) AS DECIMAL(28,4)) AS revenue
+  FROM int_order_items_enriched WHERE order_status = 'completed' GROUP BY category, product_id
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST, product_id) AS INT) AS rk
+  FROM rev)""", """SELECT category, rk AS "rank", product_id, revenue FROM ranked WHERE rk <= 5""")
+
+DISCOUNT_IMPACT_SQL = _with("", """
+SELECT discount_percent, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(quantity * unit_price) AS DECIMAL(28,2)) AS gross,
+       CAST(sum(line_total) AS DECIMAL(28,4)) AS revenue, CAST(sum(line_profit) AS DECIMAL(28,4)) AS profit
+FROM int_order_items_enriched WHERE order_status = 'completed' GROUP BY discount_percent""")
+
+LOSS_MAKING_LINES_SQL = _with("", """
+SELECT product_id, order_month, count(*) AS loss_lines, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(line_profit) AS DECIMAL(28,4)) AS loss
+FROM int_order_items_enriched WHERE order_status = 'completed' AND line_profit < 0
+GROUP BY product_id, order_month""")
+
+HOURLY_ORDER_PROFILE_SQL = _with("", """
+SELECT CAST(isodow(order_date) AS INT) AS day_of_week, CAST(hour(order_timestamp) AS INT) AS hour,
+       count(DISTINCT order_id) AS orders,
+       CAST(coalesce(sum(CASE WHEN status = 'completed' THEN total_revenue END), 0) AS DECIMAL(28,4)) AS completed_revenue
+FROM fct_orders GROUP BY 1, 2""")
+
+WEEKLY_SALES_SUMMARY_SQL = _with("", """
+SELECT CAST(order_date - CAST(dayofweek(order_date) AS INT) AS DATE) AS week_start,
+       count(DISTINCT order_id) AS orders,
+       count(DISTINCT CASE WHEN status = 'completed' THEN order_id END) AS completed_orders,
+       CAST(coalesce(sum(CASE WHEN status = 'completed' THEN total_revenue END), 0) AS DECIMAL(28,4)) AS revenue,
+       CAST(coalesce(sum(CASE WHEN status = 'completed' THEN total_cost END), 0) AS DECIMAL(28,2)) AS cost,
+       CAST(coalesce(sum(CASE WHEN status = 'completed' THEN total_profit END), 0) AS DECIMAL(28,4)) AS profit
+FROM fct_orders GROUP BY 1""")
+
+HEADER_LINE_MISMATCH_SQL = _with("", """
+SELECT order_id, total_amount, total_revenue, CAST(total_amount - total_revenue AS DECIMAL(29,4)) AS difference
+FROM fct_orders WHERE total_amount <> total_revenue""")
+
+ROLLING_7DAY_REVENUE_SQL = _with("""d AS (
+  SELECT sales_date, total_revenue FROM daily_sales_summary WHERE sales_date IS NOT NULL
+), cal AS (
+  SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS sales_date
+  FROM (SELECT CAST(min(sales_date) AS TIMESTAMP) AS lo, CAST(max(sales_date) AS TIMESTAMP) AS hi FROM d)
+), r AS (
+  SELECT c.sales_date, coalesce((SELECT sum(total_revenue) FROM d WHERE d.sales_date = c.sales_date), 0) AS revenue,
+         coalesce((SELECT sum(total_revenue) FROM d WHERE d.sales_date BETWEEN c.sales_date - 6 AND c.sales_date), 0) AS r7
+  FROM cal c)""", """
+SELECT sales_date, CAST(revenue AS DECIMAL(28,4)) AS revenue, CAST(r7 AS DECIMAL(28,4)) AS revenue_7d,
+       CAST(r7 AS DOUBLE) / 7 AS avg_7d
+FROM r""")
+
+MONTH_OVER_MONTH_GROWTH_SQL = _with("""m AS (
+  SELECT CAST(date_trunc('month', sales_date) AS DATE) AS month, sum(total_revenue) AS revenue
+  FROM daily_sales_summary WHERE sales_date IS NOT NULL GROUP BY 1
+), cal AS (
+  SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM (SELECT CAST(min(month) AS TIMESTAMP) AS lo, CAST(max(month) AS TIMESTAMP) AS hi FROM m)
+), full_m AS (
+  SELECT c.month, CAST(coalesce(m.revenue, 0) AS DECIMAL(28,4)) AS revenue FROM cal c LEFT JOIN m USING (month)
+)""", """
+SELECT a.month, a.revenue, b.revenue AS prev_revenue,
+       CASE WHEN b.revenue <> 0 THEN CAST(a.revenue - b.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) END AS growth
+FROM full_m a LEFT JOIN full_m b ON b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)""")
+
+BASKET_PAIRS_SQL = _with("""baskets AS (
+  SELECT DISTINCT order_id, product_id FROM int_order_items_enriched WHERE order_status = 'completed'
+), per_product AS (SELECT product_id, count(*) AS orders FROM baskets GROUP BY product_id
+), pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS together
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  GROUP BY 1, 2 HAVING count(*) >= 20)""", """
+SELECT p.product_a, p.product_b, p.together,
+       CAST(p.together AS DOUBLE) / pa.orders AS confidence_ab, CAST(p.together AS DOUBLE) / pb.orders AS confidence_ba
+FROM pairs p JOIN per_product pa ON pa.product_id = p.product_a JOIN per_product pb ON pb.product_id = p.product_b""")
