@@ -98,15 +98,21 @@ def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Evaluate the 39 declared checks; failing rows are stored below ``target``."""
-    from shopmarts.plans.pipeline import run_checks
+    """Evaluate the 39 declared checks; failing rows are stored below ``target``.
+
+    The marts feed several checks each, so they are first written once to ``target``
+    (cutting their lineage) and the checks read them back.
+    """
+    from shopmarts.plans.pipeline import run_checks, run_concurrently
     from shopmarts.session import fresh_dir
+    target = target or fresh_dir(spark, "quality_suite")
     sources = _sources(spark, source_dir)
     built = build_models(sources, DEFAULT_RUN).as_dict()
-    # The marts feed several checks each: materialize them once, reliably.
-    for name in ("dim_customers", "dim_products", "fct_orders", "daily_sales_summary"):
-        built[name] = built[name].checkpoint(eager=True)
-    target = target or fresh_dir(spark, "quality_suite")
+    names = ["dim_customers", "dim_products", "fct_orders", "daily_sales_summary"]
+    run_concurrently([lambda n=n: built[n].write.mode("overwrite").parquet(f"{target}/marts/{n}")
+                      for n in names])
+    for n in names:
+        built[n] = spark.read.parquet(f"{target}/marts/{n}")
     return run_checks(spark, {**sources, **built}, f"{target}/test_results")
 
 

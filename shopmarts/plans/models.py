@@ -6,7 +6,7 @@ inlines the staging layers into whatever reads them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -20,20 +20,59 @@ MODEL_NAMES = [
 ]
 
 
-@dataclass
 class Models:
-    """Lazy plans of all ten models over one set of sources."""
-
-    stg_customers: DataFrame
-    stg_products: DataFrame
-    stg_orders: DataFrame
-    stg_order_items: DataFrame
-    int_customer_orders: DataFrame
-    int_order_items_enriched: DataFrame
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    fct_orders: DataFrame
-    daily_sales_summary: DataFrame
+    """Lazy plans of all ten models over one set of sources.
+
+    Each model is composed on first access and then reused, so a job that needs only
+    the order staging never builds (or analyzes) the marts.
+    """
+
+    def __init__(self, sources: dict[str, DataFrame], params: RunParams = DEFAULT_RUN,
+                 fct_override: DataFrame | None = None):
+        self._sources = sources
+        self._params = params
+        self._fct_override = fct_override
+
+    @cached_property
+    def stg_customers(self) -> DataFrame:
+        return staging.stg_customers(self._sources["customers"], self._params)
+
+    @cached_property
+    def stg_products(self) -> DataFrame:
+        return staging.stg_products(self._sources["products"], self._params)
+
+    @cached_property
+    def stg_orders(self) -> DataFrame:
+        return staging.stg_orders(self._sources["shop_orders"], self._params)
+
+    @cached_property
+    def stg_order_items(self) -> DataFrame:
+        return staging.stg_order_items(self._sources["order_items"], self._params)
+
+    @cached_property
+    def int_customer_orders(self) -> DataFrame:
+        return enrich.int_customer_orders(self.stg_customers, self.stg_orders)
+
+    @cached_property
+    def int_order_items_enriched(self) -> DataFrame:
+        return enrich.int_order_items_enriched(self.stg_order_items, self.stg_orders, self.stg_products)
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        return marts.dim_customers(self.stg_customers, self.stg_orders, self._params)
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return marts.dim_products(self.stg_products, self.int_order_items_enriched, self._params)
+
+    @cached_property
+    def fct_orders(self) -> DataFrame:
+        return marts.fct_orders(self.int_customer_orders, self.int_order_items_enriched, self._params)
+
+    @cached_property
+    def daily_sales_summary(self) -> DataFrame:
+        fct = self.fct_orders if self._fct_override is None else self._fct_override
+        return marts.daily_sales_summary(fct, self._params)
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in MODEL_NAMES}
@@ -41,27 +80,12 @@ class Models:
 
 def build_models(sources: dict[str, DataFrame], params: RunParams = DEFAULT_RUN,
                  fct_override: DataFrame | None = None) -> Models:
-    """Compose the models from the four raw sources.
+    """The models over the four raw sources (composed lazily, on first use).
 
     ``fct_override`` lets a caller feed the daily summary from a stored fact instead of
     recomputing it (the build reads back the fact it has just written).
     """
-    stg_c = staging.stg_customers(sources["customers"], params)
-    stg_p = staging.stg_products(sources["products"], params)
-    stg_o = staging.stg_orders(sources["shop_orders"], params)
-    stg_i = staging.stg_order_items(sources["order_items"], params)
-    ico = enrich.int_customer_orders(stg_c, stg_o)
-    ioe = enrich.int_order_items_enriched(stg_i, stg_o, stg_p)
-    fct = marts.fct_orders(ico, ioe, params)
-    return Models(
-        stg_customers=stg_c, stg_products=stg_p, stg_orders=stg_o, stg_order_items=stg_i,
-        int_customer_orders=ico, int_order_items_enriched=ioe,
-        dim_customers=marts.dim_customers(stg_c, stg_o, params),
-        dim_products=marts.dim_products(stg_p, ioe, params),
-        fct_orders=fct,
-        daily_sales_summary=marts.daily_sales_summary(
-            fct if fct_override is None else fct_override, params),
-    )
+    return Models(sources, params, fct_override)
 
 
 # Reference SQL (DuckDB dialect) stating what each model returns, over the raw tables

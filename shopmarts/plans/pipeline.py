@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,16 +39,28 @@ def source_gate(spark: SparkSession, sources: dict[str, DataFrame]) -> DataFrame
     return report
 
 
-def run_checks(spark: SparkSession, relations: dict[str, DataFrame], failures_dir: str) -> DataFrame:
+def run_concurrently(tasks: list, workers: int = 8) -> list:
+    """Run independent Spark actions from several driver threads so their jobs share the
+    cluster instead of queueing one after another; results keep the order of ``tasks``."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
+def run_checks(spark: SparkSession, relations: dict[str, DataFrame], failures_dir: str,
+               workers: int = 8) -> DataFrame:
     """Evaluate the declared checks; store each one's violations under ``failures_dir``
     (replacing the last run's) and report (table_name, column_name, check_name,
-    failures, passed)."""
-    results = []
-    for check in declared_checks():
-        path = f"{failures_dir}/{check.label}"
-        check.violations(relations).write.mode("overwrite").parquet(path)
-        failures = spark.read.parquet(path).count()
-        results.append((check.table, check.column, check.kind, failures, failures == 0))
+    failures, passed). Checks are independent jobs and run concurrently."""
+
+    def evaluate(check):
+        def task():
+            path = f"{failures_dir}/{check.label}"
+            check.violations(relations).write.mode("overwrite").parquet(path)
+            failures = spark.read.parquet(path).count()
+            return (check.table, check.column, check.kind, failures, failures == 0)
+        return task
+
+    results = run_concurrently([evaluate(c) for c in declared_checks()], workers)
     return spark.createDataFrame(
         results, "table_name string, column_name string, check_name string, failures bigint, passed boolean")
 
@@ -76,10 +89,12 @@ def build_marts(spark: SparkSession, sources: dict[str, DataFrame], target: str,
     """
     source_gate(spark, sources)
     models = build_models(sources, params)
-    write_sorted(models.dim_customers, f"{target}/dim_customers", ["customer_id"])
-    write_sorted(models.dim_products, f"{target}/dim_products", ["product_id"])
-    write_monthly(models.fct_orders, f"{target}/fct_orders", "order_date",
-                  ["customer_id", "order_date", "order_id"])
+    run_concurrently([
+        lambda: write_sorted(models.dim_customers, f"{target}/dim_customers", ["customer_id"]),
+        lambda: write_sorted(models.dim_products, f"{target}/dim_products", ["product_id"]),
+        lambda: write_monthly(models.fct_orders, f"{target}/fct_orders", "order_date",
+                              ["customer_id", "order_date", "order_id"]),
+    ])
     stored_fct = read_mart(spark, target, "fct_orders")
     daily = build_models(sources, params, fct_override=stored_fct).daily_sales_summary
     write_monthly(daily, f"{target}/daily_sales_summary", "sales_date", ["sales_date"])
@@ -87,8 +102,9 @@ def build_marts(spark: SparkSession, sources: dict[str, DataFrame], target: str,
     marts = {name: read_mart(spark, target, name) for name in MART_LAYOUT}
     relations = {**sources, **models.as_dict(), **marts}
     report = run_checks(spark, relations, f"{target}/test_results")
+    counts = run_concurrently([lambda n=name: marts[n].count() for name in MART_LAYOUT])
     written = spark.createDataFrame(
-        [(name, marts[name].count()) for name in MART_LAYOUT],
+        list(zip(MART_LAYOUT, counts)),
         "table_name string, row_count bigint")
     return written, report
 

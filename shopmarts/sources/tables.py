@@ -63,11 +63,49 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Scan ``{source_dir}/{name}.parquet`` with the declared schema."""
-    return conform(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"), name)
+    """Scan ``{source_dir}/{name}.parquet`` with the declared schema.
+
+    Parquet columns bind by name; giving the schema up front skips reading file footers
+    to infer it, and a file whose column types differ fails the scan instead of being
+    silently reinterpreted.
+    """
+    return spark.read.schema(schema_of(name)).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+
+
+class LazySources(dict):
+    """Raw-table scans by name, each opened when first looked up."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, names: list[str]):
+        super().__init__()
+        self._spark, self._dir, self._names = spark, source_dir, list(names)
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        df = read_table(self._spark, self._dir, name)
+        self[name] = df
+        return df
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self):
+        return len(self._names)
+
+    def __contains__(self, name):
+        return name in self._names
+
+    def keys(self):
+        return list(self._names)
+
+    def items(self):
+        return [(n, self[n]) for n in self._names]
+
+    def values(self):
+        return [self[n] for n in self._names]
 
 
 def read_sources(spark: SparkSession, source_dir: str,
                  names: list[str] | None = None) -> dict[str, DataFrame]:
-    """Lazy scans of several raw tables, by name."""
-    return {n: read_table(spark, source_dir, n) for n in (names or SOURCE_TABLES)}
+    """Scans of several raw tables by name, each opened on first use."""
+    return LazySources(spark, source_dir, names or SOURCE_TABLES)
