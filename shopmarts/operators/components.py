@@ -3,8 +3,8 @@
 Min-label propagation with joins and aggregations: every entity starts with its own id as
 label; each round, a value takes the smallest label of its entities and each entity the
 smallest label of its values. Rounds repeat until no label changes; the label is then
-the smallest id of the component. Each round's labels are checkpointed to the shared
-folder so lineage stays short and a lost executor costs one round at most.
+the smallest id of the component. Each round's labels are written to the shared folder
+and read back, so lineage stays short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -12,19 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmarts.session import fresh_dir
+
 
 def connected_components(edges: DataFrame, entity: str, value: str,
                          max_rounds: int = 100) -> DataFrame:
     """(entity, component) for every entity of ``edges`` (entity, value); component is
     the smallest entity id reachable through shared values."""
-    edges = edges.select(entity, value).distinct().checkpoint(eager=True)
+    spark = edges.sparkSession
+    work = fresh_dir(spark, "components")
+    edges.select(entity, value).distinct().write.parquet(f"{work}/edges")
+    edges = spark.read.parquet(f"{work}/edges")
     labels = edges.select(entity).distinct().withColumn("component", F.col(entity))
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         by_value = (edges.join(labels, entity)
                     .groupBy(value).agg(F.min("component").alias("_vl")))
-        new_labels = (edges.join(by_value, value)
-                      .groupBy(entity).agg(F.min("_vl").alias("component"))
-                      .checkpoint(eager=True))
+        (edges.join(by_value, value).groupBy(entity).agg(F.min("_vl").alias("component"))
+         .write.parquet(f"{work}/labels-{round_no}"))
+        new_labels = spark.read.parquet(f"{work}/labels-{round_no}")
         changed = (new_labels.join(labels.withColumnRenamed("component", "_old"), entity)
                    .where(F.col("component") != F.col("_old")).limit(1).count())
         labels = new_labels

@@ -1,10 +1,11 @@
 """Ranking without a single-partition window.
 
 ``Window.orderBy`` with no partition moves every row into one task. ``global_row_number``
-instead range-partitions and sorts the data, counts rows per partition (one small row per
-partition), turns those counts into offsets and adds each row's position inside its
-partition. The sorted data is checkpointed first, so every later pass sees the same
-partitioning and order even if tasks are retried.
+instead range-partitions and sorts the data and tags each row with its partition index
+and a position that ascends within the partition. That tagged data is written once to
+the shared folder, so every later pass sees the same tags even if tasks are retried;
+the row counts per partition (one small row each) become offsets, and each row's rank is
+its partition's offset plus its position inside the partition.
 """
 
 from __future__ import annotations
@@ -12,21 +13,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmarts.session import fresh_dir
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
     """Add a 1-based position of each row in the total ``order`` (ties broken arbitrarily,
     so callers pass a total order)."""
-    sorted_df = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-                 .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_mid", F.monotonically_increasing_id())
-                 .checkpoint(eager=True))
+    spark = df.sparkSession
+    path = fresh_dir(spark, "ranked")
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("_pid", F.spark_partition_id())
+     .withColumn("_mid", F.monotonically_increasing_id())
+     .write.parquet(path))
+    tagged = spark.read.parquet(path)
     # One row per partition: bounded by the partition count, not the data.
-    counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     offsets = counts.select(
         "_pid", "_m0",
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_off"))
-    return (sorted_df.join(F.broadcast(offsets), "_pid")
+    return (tagged.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("long"))
             .drop("_pid", "_mid", "_m0", "_off"))
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from shopmarts.functions import year_month
 
 
-def write_sorted(df: DataFrame, target: str, keys: list[str]) -> None:
+def write_sorted(df: DataFrame, target: str, keys: list[str], compression: str = "zstd") -> None:
     """Store ``df`` range-partitioned and sorted by ``keys``: each file ascends by key and
     the key ranges of different files do not overlap."""
     (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-     .write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("compression", compression).parquet(target))
 
 
 def with_year_month(df: DataFrame, date_col: str) -> DataFrame:
@@ -25,7 +26,7 @@ def with_year_month(df: DataFrame, date_col: str) -> DataFrame:
 
 
 def write_monthly(df: DataFrame, target: str, date_col: str, sort_by: list[str],
-                  dynamic: bool = False) -> None:
+                  dynamic: bool = False, compression: str = "zstd") -> None:
     """Store ``df`` partitioned by ym = year*100 + month of ``date_col``, sorted by
     ``sort_by`` within each partition (NULL dates go to the NULL partition).
 
@@ -37,7 +38,19 @@ def write_monthly(df: DataFrame, target: str, date_col: str, sort_by: list[str],
     (keyed.repartitionByRange("ym", *sort_by).sortWithinPartitions("ym", *sort_by)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-     .partitionBy("ym").parquet(target))
+     .option("compression", compression).partitionBy("ym").parquet(target))
+
+
+def read_monthly(spark: SparkSession, path: str, date_col: str, start=None, end=None) -> DataFrame:
+    """Read a month-partitioned table for dates in [start, end]. The matching ym bounds
+    are added next to the date filter, so whole month directories are pruned (a filter
+    on the date column alone cannot prune partitions)."""
+    df = spark.read.parquet(path)
+    if start is not None:
+        df = df.where((F.col("ym") >= start.year * 100 + start.month) & (F.col(date_col) >= F.lit(start)))
+    if end is not None:
+        df = df.where((F.col("ym") <= end.year * 100 + end.month) & (F.col(date_col) <= F.lit(end)))
+    return df
 
 
 def publish_views(spark: SparkSession, relations: dict[str, DataFrame]) -> list[str]:
