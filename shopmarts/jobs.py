@@ -7,11 +7,22 @@ These are the entry points a scheduler calls; the logic lives in ``shopmarts.pla
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopmarts.plans import activity, approx, checks, customers, inventory, payments, sales
+from shopmarts.plans.cleaning import write_clean_sources
 from shopmarts.plans.models import build_models
+from shopmarts.plans.pipeline import build_marts as build
+from shopmarts.plans.pipeline import labelled_counts, run_checks, run_concurrently
+from shopmarts.plans.pipeline import source_gate as gate
+from shopmarts.plans.publish import publish_views as publish
+from shopmarts.plans.publish import write_monthly, write_sorted
+from shopmarts.session import fresh_dir
 from shopmarts.settings import DEFAULT_RUN, RunParams
-from shopmarts.sources import read_sources
+from shopmarts.sources import OPERATIONAL_TABLES, SOURCE_TABLES, read_sources
 
 
 def models(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_RUN):
@@ -66,34 +77,28 @@ def _sources(spark: SparkSession, source_dir: str, names=None):
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import checks
     return checks.check_unique_keys(_sources(spark, source_dir))
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import checks
     return checks.check_not_null(_sources(spark, source_dir))
 
 
 def check_accepted_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import checks
     return checks.check_accepted_status(_sources(spark, source_dir, ["shop_orders"])["shop_orders"])
 
 
 def check_orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import checks
     s = _sources(spark, source_dir, ["shop_orders", "customers"])
     return checks.check_orphan_orders(s["shop_orders"], s["customers"])
 
 
 def check_orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import checks
     s = _sources(spark, source_dir, ["order_items", "shop_orders", "products"])
     return checks.check_orphan_lines(s["order_items"], s["shop_orders"], s["products"])
 
 
 def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import checks
     return checks.duplicate_rows_report(_sources(spark, source_dir))
 
 
@@ -103,8 +108,6 @@ def quality_suite(spark: SparkSession, source_dir: str, target: str | None = Non
     The marts feed several checks each, so they are first written once to ``target``
     (cutting their lineage) and the checks read them back.
     """
-    from shopmarts.plans.pipeline import run_checks, run_concurrently
-    from shopmarts.session import fresh_dir
     target = target or fresh_dir(spark, "quality_suite")
     sources = _sources(spark, source_dir)
     built = build_models(sources, DEFAULT_RUN).as_dict()
@@ -117,13 +120,10 @@ def quality_suite(spark: SparkSession, source_dir: str, target: str | None = Non
 
 
 def source_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans.pipeline import source_gate as gate
     return gate(spark, _sources(spark, source_dir))
 
 
 def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans.pipeline import labelled_counts
-    from shopmarts.sources import OPERATIONAL_TABLES, SOURCE_TABLES
     names = SOURCE_TABLES + list(OPERATIONAL_TABLES)
     return labelled_counts(_sources(spark, source_dir, names))
 
@@ -132,8 +132,6 @@ def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The daily batch; returns rows written per mart."""
-    from shopmarts.plans.pipeline import build_marts as build
-    from shopmarts.session import fresh_dir
     written, _report = build(spark, _sources(spark, source_dir),
                              target or fresh_dir(spark, "marts"), DEFAULT_RUN)
     return written
@@ -142,10 +140,6 @@ def build_marts(spark: SparkSession, source_dir: str, target: str | None = None)
 def write_dimensions_sorted(spark: SparkSession, source_dir: str,
                             target: str | None = None) -> DataFrame:
     """Store both dimensions in key order and report rows and key range read back."""
-    from functools import reduce
-    from pyspark.sql import functions as F
-    from shopmarts.plans.publish import write_sorted
-    from shopmarts.session import fresh_dir
     target = target or fresh_dir(spark, "dimensions")
     m = models(spark, source_dir)
     parts = []
@@ -163,10 +157,6 @@ def write_dimensions_sorted(spark: SparkSession, source_dir: str,
 def write_monthly_partitioned(spark: SparkSession, source_dir: str,
                               target: str | None = None) -> DataFrame:
     """Store orders, the fact and the daily summary by month; report rows per partition."""
-    from functools import reduce
-    from pyspark.sql import functions as F
-    from shopmarts.plans.publish import write_monthly
-    from shopmarts.session import fresh_dir
     target = target or fresh_dir(spark, "monthly")
     sources = _sources(spark, source_dir)
     m = build_models(sources, DEFAULT_RUN)
@@ -186,8 +176,6 @@ def write_monthly_partitioned(spark: SparkSession, source_dir: str,
 
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the ten models as views and report the rows each view returns."""
-    from functools import reduce
-    from shopmarts.plans.publish import publish_views as publish
     names = publish(spark, models(spark, source_dir).as_dict())
     parts = [spark.sql(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}") for n in names]
     return reduce(DataFrame.unionByName, parts)
@@ -201,13 +189,11 @@ def preview_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_sales_newest_first(spark: SparkSession, source_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
     return models(spark, source_dir).daily_sales_summary.orderBy(F.col("sales_date").desc_nulls_last())
 
 
 def latest_activities(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 most recent activities (ties by higher activity_id), newest first."""
-    from pyspark.sql import functions as F
     acts = read_sources(spark, source_dir, ["user_activities"])["user_activities"]
     return (acts.select("activity_id", "user_id", "activity_type", "activity_timestamp")
             .orderBy(F.col("activity_timestamp").desc(), F.col("activity_id").desc())
@@ -216,7 +202,6 @@ def latest_activities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """dim_customers rows whose last order is at most 90 days before as_of."""
-    from pyspark.sql import functions as F
     return models(spark, source_dir).dim_customers.where(
         F.col("days_since_last_order") <= DEFAULT_RUN.active_days)
 
@@ -224,90 +209,73 @@ def active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sales
 
 def category_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import sales
     return sales.category_monthly_sales(models(spark, source_dir).int_order_items_enriched)
 
 
 def country_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import sales
     return sales.country_monthly_sales(models(spark, source_dir).fct_orders)
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import sales
     return sales.top_products_per_category(models(spark, source_dir).int_order_items_enriched)
 
 
 def discount_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import sales
     return sales.discount_impact(models(spark, source_dir).int_order_items_enriched)
 
 
 def loss_making_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import sales
     return sales.loss_making_lines(models(spark, source_dir).int_order_items_enriched)
 
 
 def hourly_order_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import sales
     return sales.hourly_order_profile(models(spark, source_dir).fct_orders)
 
 
 def weekly_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import sales
     return sales.weekly_sales_summary(models(spark, source_dir).fct_orders)
 
 
 def header_line_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import sales
     return sales.header_line_mismatch(models(spark, source_dir).fct_orders)
 
 
 def rolling_7day_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import sales
     return sales.rolling_7day_revenue(models(spark, source_dir).daily_sales_summary)
 
 
 def month_over_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import sales
     return sales.month_over_month_growth(models(spark, source_dir).daily_sales_summary)
 
 
 def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import sales
     return sales.basket_pairs(models(spark, source_dir).int_order_items_enriched)
 
 
 # ---------------------------------------------------------------- customers
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import customers
     s = read_sources(spark, source_dir, ["customers", "shop_orders"])
     return customers.customer_cohort_retention(s["customers"], s["shop_orders"])
 
 
 def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import customers
     return customers.customer_rfm(read_sources(spark, source_dir, ["shop_orders"])["shop_orders"])
 
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import customers
     return customers.repeat_purchase_rate(read_sources(spark, source_dir, ["shop_orders"])["shop_orders"])
 
 
 def customer_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import customers
     return customers.customer_order_gaps(read_sources(spark, source_dir, ["shop_orders"])["shop_orders"])
 
 
 def customer_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import customers
     return customers.customer_order_history(read_sources(spark, source_dir, ["shop_orders"])["shop_orders"])
 
 
 def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import customers
     return customers.customer_identity_groups(read_sources(spark, source_dir, ["customers"])["customers"])
 
 
@@ -318,23 +286,19 @@ def _payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import payments
     orders = read_sources(spark, source_dir, ["shop_orders"])["shop_orders"]
     return payments.payment_reconciliation(orders, _payments(spark, source_dir))
 
 
 def order_payment_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import payments
     return payments.order_payment_status(_payments(spark, source_dir))
 
 
 def payment_method_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import payments
     return payments.payment_method_daily(_payments(spark, source_dir))
 
 
 def payment_failure_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import payments
     return payments.payment_failure_rate(_payments(spark, source_dir))
 
 
@@ -345,38 +309,31 @@ def _activities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sessionize_activities(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import activity
     return activity.sessionize_activities(_activities(spark, source_dir))
 
 
 def session_by_gap(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import activity
     return activity.session_by_gap(_activities(spark, source_dir))
 
 
 def activity_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import activity
     return activity.activity_funnel(_activities(spark, source_dir))
 
 
 def checkout_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import activity
     orders = read_sources(spark, source_dir, ["shop_orders"])["shop_orders"]
     return activity.checkout_conversion(_activities(spark, source_dir), orders)
 
 
 def top_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import activity
     return activity.top_pages(_activities(spark, source_dir))
 
 
 def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import activity
     return activity.late_arrivals_report(_activities(spark, source_dir))
 
 
 def product_view_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import activity
     return activity.product_view_conversion(
         _activities(spark, source_dir), models(spark, source_dir).int_order_items_enriched)
 
@@ -384,7 +341,6 @@ def product_view_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- inventory
 
 def _current_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import inventory
     s = read_sources(spark, source_dir, ["inventory", "inventory_changes"])
     return inventory.current_inventory(s["inventory"], s["inventory_changes"])
 
@@ -394,23 +350,19 @@ def apply_inventory_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def inventory_position(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import inventory
     return inventory.inventory_position(_current_inventory(spark, source_dir))
 
 
 def warehouse_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import inventory
     return inventory.warehouse_summary(_current_inventory(spark, source_dir))
 
 
 def stockout_risk(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import inventory
     return inventory.stockout_risk(_current_inventory(spark, source_dir),
                                    models(spark, source_dir).int_order_items_enriched)
 
 
 def snapshot_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import inventory
     s = read_sources(spark, source_dir, ["inventory", "inventory_changes"])
     return inventory.snapshot_inventory(s["inventory"], s["inventory_changes"])
 
@@ -418,27 +370,21 @@ def snapshot_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- approximate and samples
 
 def approx_daily_unique_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import approx
     return approx.approx_daily_unique_visitors(_activities(spark, source_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import approx
     return approx.approx_order_value_quantiles(models(spark, source_dir).fct_orders)
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import approx
     return approx.approx_top_products(models(spark, source_dir).int_order_items_enriched)
 
 
 def sample_orders_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    from shopmarts.plans import approx
     return approx.sample_orders_by_country(models(spark, source_dir).fct_orders)
 
 
 def clean_sources(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Clean and quarantined copies of the four sources; returns per-table counts."""
-    from shopmarts.plans.cleaning import write_clean_sources
-    from shopmarts.session import fresh_dir
     return write_clean_sources(_sources(spark, source_dir), target or fresh_dir(spark, "clean"), spark)
