@@ -177,7 +177,13 @@ def daily_rollup(fct: DataFrame) -> DataFrame:
 
 def daily_sales_summary(fct: DataFrame, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """One row per order date of the fact: counts, completed revenue, cost, profit, margin."""
-    return daily_rollup(fct).select(
+    return daily_sales_summary_from_rollup(daily_rollup(fct), params)
+
+
+def daily_sales_summary_from_rollup(rollup: DataFrame, params: RunParams = DEFAULT_RUN) -> DataFrame:
+    """The summary's ratios and audit column over per-date sums (``daily_rollup``'s
+    columns, including ``_completed_rows``)."""
+    return rollup.select(
         "sales_date", "total_orders", "completed_orders", "unique_customers", "total_revenue",
         "total_cost", "total_profit", "total_items_sold",
         mean_as_double(F.col("total_revenue"), F.col("_completed_rows")).alias("avg_order_value"),
