@@ -2,7 +2,7 @@
 
 Rules, applied per table after normalizing text:
 - rows with a NULL key, or values that break a declared rule, are rejected with a reason;
-- exact copies collapse into one row;
+- exact copies collapse into one row (counted as removed copies);
 - when one key still has several versions, the greatest version (by a fixed column
   order) is kept and the others are quarantined as 'superseded_version';
 - orders of unknown customers and lines of unknown orders or products are quarantined.
@@ -63,6 +63,7 @@ RULES = {
         ("null_key", F.col("product_id").isNull()),
         ("missing_price", F.col("price").isNull()),
         ("zero_price", F.col("price") <= 0),
+        ("missing_cost", F.col("cost").isNull()),
     ],
     "shop_orders": lambda: [
         ("null_key", F.col("order_id").isNull()),
@@ -75,6 +76,7 @@ RULES = {
         ("missing_quantity", F.col("quantity").isNull()),
         ("non_positive_quantity", F.col("quantity") <= 0),
         ("missing_unit_price", F.col("unit_price").isNull()),
+        ("missing_discount", F.col("discount_percent").isNull()),
     ],
 }
 
@@ -99,9 +101,10 @@ def split_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame, DataFr
     ranked = versions.join(best, key).withColumn(
         "_keep", F.struct(*[c for c in cols if c != key]) == F.col("_best"))
     clean = ranked.where("_keep").select(*cols)
-    superseded = (ranked.where(~F.col("_keep"))
-                  .select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_n"))
-                  .drop("_n").withColumn("reject_reason", F.lit("superseded_version")))
+    # One quarantined row per superseded version; its extra exact copies are counted
+    # with the removed copies like any other.
+    superseded = (ranked.where(~F.col("_keep")).select(*cols)
+                  .withColumn("reject_reason", F.lit("superseded_version")))
     return clean, rejected.unionByName(superseded), copies
 
 
