@@ -18,8 +18,8 @@ from shopmarts.plans.models import build_models
 from shopmarts.plans.pipeline import build_marts as build
 from shopmarts.plans.pipeline import labelled_counts, run_checks, run_concurrently
 from shopmarts.plans.pipeline import source_gate as gate
-from shopmarts.plans.publish import publish_views as publish
 from shopmarts.plans.publish import write_monthly, write_sorted
+from shopmarts.plans.views import publish_views as publish_sql_views
 from shopmarts.session import fresh_dir
 from shopmarts.settings import DEFAULT_RUN, RunParams
 from shopmarts.sources import OPERATIONAL_TABLES, SOURCE_TABLES, read_sources
@@ -175,8 +175,9 @@ def write_monthly_partitioned(spark: SparkSession, source_dir: str,
 
 
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Register the ten models as views and report the rows each view returns."""
-    names = publish(spark, models(spark, source_dir).as_dict())
+    """Register the ten models as SQL views over the raw tables and report the rows a
+    full read of each view returns."""
+    names = publish_sql_views(spark, source_dir, DEFAULT_RUN)
     parts = [spark.sql(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}") for n in names]
     return reduce(DataFrame.unionByName, parts)
 

@@ -1,4 +1,4 @@
-"""Sinks: sorted and month-partitioned Parquet tables, and views for ad-hoc SQL.
+"""Sinks: sorted and month-partitioned Parquet tables.
 
 Sorted layouts let readers skip files by key range through Parquet min/max statistics;
 month partitions let date-range reads prune whole directories. Every write replaces its
@@ -51,11 +51,3 @@ def read_monthly(spark: SparkSession, path: str, date_col: str, start=None, end=
     if end is not None:
         df = df.where((F.col("ym") <= end.year * 100 + end.month) & (F.col(date_col) <= F.lit(end)))
     return df
-
-
-def publish_views(spark: SparkSession, relations: dict[str, DataFrame]) -> list[str]:
-    """Register each relation as a temporary view under its name. Views are plans, not
-    copies: every query over them re-reads the sources."""
-    for name, df in relations.items():
-        df.createOrReplaceTempView(name)
-    return list(relations)
