@@ -260,6 +260,11 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return customers.customer_cohort_retention(s["customers"], s["shop_orders"])
 
 
+def cohort_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_sources(spark, source_dir, ["customers", "shop_orders"])
+    return customers.cohort_lifetime_value(s["customers"], s["shop_orders"])
+
+
 def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_rfm(read_sources(spark, source_dir, ["shop_orders"])["shop_orders"])
 

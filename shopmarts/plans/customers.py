@@ -3,7 +3,7 @@ and identity groups of customers who signed up more than once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmarts.operators.components import connected_components
@@ -40,6 +40,32 @@ def customer_cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFr
                     (F.col("active_customers") / F.col("cohort_size")).cast("double").alias("retention")))
 
 
+def cohort_lifetime_value(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per signup-month cohort and months since signup: the cohort's completed order value
+    that month (header totals, every completed row counted, as lifetime value does), its
+    running total since signup, and that running total per cohort member.
+
+    The running total is a window over one cohort's month rows, bounded by the calendar
+    span rather than by the data."""
+    signups = (customers.where(F.col("signup_date").isNotNull())
+               .groupBy("customer_id").agg(F.min("signup_date").alias("signup_date"))
+               .select("customer_id", F.trunc("signup_date", "month").alias("cohort_month")))
+    sizes = signups.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    monthly = (orders.where((F.col("status") == COMPLETED) & F.col("order_date").isNotNull())
+               .join(signups, "customer_id")
+               .groupBy("cohort_month",
+                        (_month_index(F.trunc("order_date", "month")) - _month_index(F.col("cohort_month")))
+                        .cast("int").alias("months_since_signup"))
+               .agg(F.sum("total_amount").cast("decimal(28,2)").alias("revenue")))
+    running = Window.partitionBy("cohort_month").orderBy("months_since_signup").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (monthly.join(sizes, "cohort_month")
+            .withColumn("cumulative_revenue", F.sum("revenue").over(running).cast("decimal(28,2)"))
+            .select("cohort_month", "months_since_signup", F.col("cohort_size").cast("long"), "revenue",
+                    "cumulative_revenue",
+                    (F.col("cumulative_revenue").cast("double") / F.col("cohort_size")).alias("value_per_customer")))
+
+
 def customer_rfm(orders: DataFrame, params: RunParams = DEFAULT_RUN) -> DataFrame:
     """Recency, frequency and monetary values and scores 1-5 per customer with a completed
     order. Scores come from each customer's exact rank among all n customers:
@@ -230,3 +256,24 @@ WITH RECURSIVE links AS (
 SELECT src AS customer_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size
 FROM reach GROUP BY src HAVING count(DISTINCT dst) > 1
 """
+
+COHORT_LIFETIME_VALUE_SQL = """
+WITH signups AS (
+  SELECT customer_id, CAST(date_trunc('month', min(signup_date)) AS DATE) AS cohort_month
+  FROM customers WHERE signup_date IS NOT NULL GROUP BY customer_id
+), sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM signups GROUP BY cohort_month
+), monthly AS (
+  SELECT s.cohort_month,
+         CAST((year(o.order_date) * 12 + month(o.order_date)) - (year(s.cohort_month) * 12 + month(s.cohort_month)) AS INT) AS months_since_signup,
+         CAST(sum(o.total_amount) AS DECIMAL(28,2)) AS revenue
+  FROM shop_orders o JOIN signups s ON o.customer_id = s.customer_id
+  WHERE o.status = 'completed' AND o.order_date IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT m.cohort_month, m.months_since_signup, z.cohort_size, m.revenue,
+       CAST(sum(m.revenue) OVER (PARTITION BY m.cohort_month ORDER BY m.months_since_signup
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS cumulative_revenue,
+       CAST(sum(m.revenue) OVER (PARTITION BY m.cohort_month ORDER BY m.months_since_signup
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) / z.cohort_size AS value_per_customer
+FROM monthly m JOIN sizes z USING (cohort_month)
+"""

@@ -35,6 +35,7 @@ CASES = {
     "basket_pairs": sales.BASKET_PAIRS_SQL,
     "customer_cohort_retention": customers.CUSTOMER_COHORT_RETENTION_SQL,
     "customer_rfm": customers.CUSTOMER_RFM_SQL,
+    "cohort_lifetime_value": customers.COHORT_LIFETIME_VALUE_SQL,
     "repeat_purchase_rate": customers.REPEAT_PURCHASE_RATE_SQL,
     "customer_order_gaps": customers.CUSTOMER_ORDER_GAPS_SQL,
     "customer_order_history": customers.CUSTOMER_ORDER_HISTORY_SQL,
