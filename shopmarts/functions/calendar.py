@@ -6,6 +6,8 @@ conventions come from the order model and are kept as they are.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,10 @@ def month_start(d: Column) -> Column:
 def year_month(d: Column) -> Column:
     """Partition key year * 100 + month, such as 202401."""
     return (F.year(d) * 100 + F.month(d)).cast("int")
+
+
+def wall_clock(value: dt.datetime) -> Column:
+    """A timestamp_ntz literal. Built from text, so it never passes through a time zone
+    (a Python datetime literal is a zoned timestamp and would shift with the session's
+    zone when cast)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

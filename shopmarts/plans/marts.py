@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmarts.functions import ratio_or_zero, trunc_div
+from shopmarts.functions import ratio_or_zero, trunc_div, wall_clock
 from shopmarts.settings import DEFAULT_RUN, RunParams
 
 
 def _loaded_at(params: RunParams):
-    return F.lit(params.loaded_at).cast("timestamp_ntz").alias("_loaded_at")
+    return wall_clock(params.loaded_at).alias("_loaded_at")
 
 
 def mean_as_double(total: F.Column, n: F.Column) -> F.Column:

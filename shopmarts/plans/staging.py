@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.functions import (
-    iso_day_of_week, month_start, trunc_div, week_start_sunday,
+    iso_day_of_week, month_start, trunc_div, wall_clock, week_start_sunday,
 )
 from shopmarts.settings import DEFAULT_RUN, RunParams
 
 
 def _loaded_at(params: RunParams):
-    return F.lit(params.loaded_at).cast("timestamp_ntz")
+    return wall_clock(params.loaded_at)
 
 
 def stg_customers(customers: DataFrame, params: RunParams = DEFAULT_RUN) -> DataFrame:
