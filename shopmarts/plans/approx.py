@@ -42,10 +42,9 @@ def approx_top_products(enriched: DataFrame, share: float = 0.01) -> DataFrame:
     """
     units = (enriched.where(F.col("order_status") == COMPLETED)
              .groupBy("product_id").agg(F.sum("quantity").alias("units")))
-    total = units.agg(F.sum("units").alias("_n"))
-    # ``total`` is one row: a broadcast of a single value.
-    return (units.join(F.broadcast(total), how="inner")
-            .where(F.col("units") > F.col("_n") * F.lit(share))
+    # The grand total is one scalar; it enters the threshold as a literal.
+    total = units.agg(F.sum("units")).first()[0] or 0
+    return (units.where(F.col("units") > F.lit(total * share))
             .select("product_id", F.col("units").cast("long").alias("units_estimate")))
 
 

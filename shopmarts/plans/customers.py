@@ -77,20 +77,19 @@ def customer_rfm(orders: DataFrame, params: RunParams = DEFAULT_RUN) -> DataFram
         F.datediff(F.lit(params.as_of), F.max("order_date")).cast("int").alias("recency_days"),
         F.count(F.lit(1)).cast("long").alias("frequency"),
         F.sum("amount").cast("decimal(28,2)").alias("monetary"))
-    n = rfm.agg(F.count(F.lit(1)).alias("_n"))
     cid = F.col("customer_id").asc()
     ranked = global_row_number(rfm, [F.col("recency_days").asc_nulls_last(), cid], "_r_rank")
     ranked = global_row_number(ranked, [F.col("frequency").desc_nulls_last(), cid], "_f_rank")
     ranked = global_row_number(ranked, [F.col("monetary").desc_nulls_last(), cid], "_m_rank")
+    # The number of ranked customers is one scalar; it enters the plan as a literal.
+    n = ranked.count()
 
     def score(rank_col):
-        return (F.lit(5) - F.floor(F.lit(5) * (F.col(rank_col) - 1) / F.col("_n"))).cast("int")
+        return (F.lit(5) - F.floor(F.lit(5) * (F.col(rank_col) - 1) / F.lit(n))).cast("int")
 
-    # n is a single row: joining it is a broadcast of one value.
-    return (ranked.join(F.broadcast(n), how="inner")
-            .select("customer_id", "recency_days", "frequency", "monetary",
-                    score("_r_rank").alias("r_score"), score("_f_rank").alias("f_score"),
-                    score("_m_rank").alias("m_score")))
+    return ranked.select("customer_id", "recency_days", "frequency", "monetary",
+                         score("_r_rank").alias("r_score"), score("_f_rank").alias("f_score"),
+                         score("_m_rank").alias("m_score"))
 
 
 def repeat_purchase_rate(orders: DataFrame) -> DataFrame:
