@@ -47,10 +47,12 @@ def run_concurrently(tasks: list, workers: int = 8) -> list:
 
 
 def run_checks(spark: SparkSession, relations: dict[str, DataFrame], failures_dir: str,
-               workers: int = 8) -> DataFrame:
-    """Evaluate the declared checks; store each one's violations under ``failures_dir``
-    (replacing the last run's) and report (table_name, column_name, check_name,
-    failures, passed). Checks are independent jobs and run concurrently."""
+               workers: int = 8, tables: set[str] | None = None,
+               kinds: set[str] | None = None) -> DataFrame:
+    """Evaluate the declared checks -- all of them, or only those on ``tables`` and/or of
+    ``kinds`` -- store each one's violations under ``failures_dir`` (replacing the last
+    run's) and report (table_name, column_name, check_name, failures, passed). Checks
+    are independent jobs and run concurrently."""
 
     def evaluate(check):
         def task():
@@ -60,7 +62,9 @@ def run_checks(spark: SparkSession, relations: dict[str, DataFrame], failures_di
             return (check.table, check.column, check.kind, failures, failures == 0)
         return task
 
-    results = run_concurrently([evaluate(c) for c in declared_checks()], workers)
+    selected = [c for c in declared_checks()
+                if (tables is None or c.table in tables) and (kinds is None or c.kind in kinds)]
+    results = run_concurrently([evaluate(c) for c in selected], workers)
     return spark.createDataFrame(
         results, "table_name string, column_name string, check_name string, failures bigint, passed boolean")
 

@@ -159,3 +159,16 @@ def test_source_gate_stops_on_empty(spark):
     sources = {"customers": one, "products": one, "shop_orders": one, "order_items": one.limit(0)}
     with pytest.raises(EmptySourceError):
         source_gate(spark, sources)
+
+
+def test_check_selection(spark):
+    from shopmarts.plans.pipeline import run_checks
+    from shopmarts.session import fresh_dir
+    from shopmarts.sources import read_sources
+    from tests.oracle import data_dir
+    sources = read_sources(spark, data_dir("sf0.001"))
+    report = run_checks(spark, sources, fresh_dir(spark, "checks-test"), tables={"shop_orders"})
+    assert {r.table_name for r in report.collect()} == {"shop_orders"} and report.count() == 6
+    report = run_checks(spark, sources, fresh_dir(spark, "checks-test"), kinds={"unique"},
+                        tables={"customers", "products"})
+    assert sorted(r.table_name for r in report.collect()) == ["customers", "products"]
