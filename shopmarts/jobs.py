@@ -213,6 +213,11 @@ def category_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.category_monthly_sales(models(spark, source_dir).int_order_items_enriched)
 
 
+def daily_sales_by_category_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models(spark, source_dir)
+    return sales.daily_sales_by_category_country(m.int_order_items_enriched, m.stg_customers)
+
+
 def country_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.country_monthly_sales(models(spark, source_dir).fct_orders)
 

@@ -30,6 +30,19 @@ def category_monthly_sales(enriched: DataFrame) -> DataFrame:
             .withColumn("margin_pct", ratio_or_zero(F.col("profit"), F.col("revenue"), 4)))
 
 
+def daily_sales_by_category_country(enriched: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """Completed sales per order date, product category and customer country: orders,
+    units, revenue and profit. Each line meets every row of its customer, as the
+    customer-order model does; lines of unknown customers are left out."""
+    countries = stg_customers.select("customer_id", "country")
+    return (completed_lines(enriched).join(countries, "customer_id")
+            .groupBy(F.col("order_date").alias("sales_date"), "category", "country")
+            .agg(F.count_distinct("order_id").alias("orders"),
+                 F.sum("quantity").cast("long").alias("units"),
+                 F.sum("line_total").cast("decimal(28,4)").alias("revenue"),
+                 F.sum("line_profit").cast("decimal(28,4)").alias("profit")))
+
+
 def country_monthly_sales(fct: DataFrame) -> DataFrame:
     """Completed orders, customers, revenue and profit per country (as stored) and month."""
     return (completed_orders(fct)
@@ -267,3 +280,11 @@ BASKET_PAIRS_SQL = _with("""baskets AS (
 SELECT p.product_a, p.product_b, p.together,
        CAST(p.together AS DOUBLE) / pa.orders AS confidence_ab, CAST(p.together AS DOUBLE) / pb.orders AS confidence_ba
 FROM pairs p JOIN per_product pa ON pa.product_id = p.product_a JOIN per_product pb ON pb.product_id = p.product_b""")
+
+DAILY_SALES_BY_CATEGORY_COUNTRY_SQL = _with("", """
+SELECT e.order_date AS sales_date, e.category, c.country, count(DISTINCT e.order_id) AS orders,
+       CAST(sum(e.quantity) AS BIGINT) AS units, CAST(sum(e.line_total) AS DECIMAL(28,4)) AS revenue,
+       CAST(sum(e.line_profit) AS DECIMAL(28,4)) AS profit
+FROM int_order_items_enriched e JOIN stg_customers c ON e.customer_id = c.customer_id
+WHERE e.order_status = 'completed'
+GROUP BY e.order_date, e.category, c.country""")

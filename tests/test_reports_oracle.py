@@ -24,6 +24,7 @@ CASES = {
     "write_monthly_partitioned": models.WRITE_MONTHLY_PARTITIONED_SQL,
     "category_monthly_sales": sales.CATEGORY_MONTHLY_SALES_SQL,
     "country_monthly_sales": sales.COUNTRY_MONTHLY_SALES_SQL,
+    "daily_sales_by_category_country": sales.DAILY_SALES_BY_CATEGORY_COUNTRY_SQL,
     "top_products_per_category": sales.TOP_PRODUCTS_PER_CATEGORY_SQL,
     "discount_impact": sales.DISCOUNT_IMPACT_SQL,
     "loss_making_lines": sales.LOSS_MAKING_LINES_SQL,
