@@ -165,7 +165,10 @@ def basket_pairs(enriched: DataFrame, min_orders: int = 20) -> DataFrame:
     """Product pairs in at least ``min_orders`` completed baskets, with confidence.
 
     A pair can only reach the threshold if both products do, so baskets are first cut to
-    products in at least ``min_orders`` baskets; pair counts are then combined map-side.
+    products in at least ``min_orders`` baskets, and each (basket, product) appears once.
+    The candidate pairs of one basket are therefore bounded by the number of frequent
+    products, not by the basket's line count, and the join that forms them is split by
+    the adaptive skew rule when one basket is very large. Pair counts combine map-side.
     """
     baskets = completed_lines(enriched).select("order_id", "product_id").distinct()
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
