@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,22 +52,57 @@ def run_checks(spark: SparkSession, relations: dict[str, DataFrame], failures_di
                kinds: set[str] | None = None) -> DataFrame:
     """Evaluate the declared checks -- all of them, or only those on ``tables`` and/or of
     ``kinds`` -- store each one's violations under ``failures_dir`` (replacing the last
-    run's) and report (table_name, column_name, check_name, failures, passed). Checks
-    are independent jobs and run concurrently."""
+    run's) and report (table_name, column_name, check_name, failures, passed).
 
-    def evaluate(check):
+    The not-null checks of one relation run as one job: a single pass finds every NULL
+    of the checked columns and stores the failing rows partitioned by column
+    (``not_null__<table>/column_name=<column>``). Every other check stores its violations
+    under its own folder. Jobs are independent and run concurrently."""
+    selected = [c for c in declared_checks()
+                if (tables is None or c.table in tables) and (kinds is None or c.kind in kinds)]
+    not_null: dict[str, list[str]] = {}
+    for c in selected:
+        if c.kind == "not_null":
+            not_null.setdefault(c.table, []).append(c.column)
+
+    def single(check):
         def task():
             path = f"{failures_dir}/{check.label}"
             check.violations(relations).write.mode("overwrite").parquet(path)
-            failures = spark.read.parquet(path).count()
-            return (check.table, check.column, check.kind, failures, failures == 0)
+            return {(check.table, check.column, check.kind): spark.read.parquet(path).count()}
         return task
 
-    selected = [c for c in declared_checks()
-                if (tables is None or c.table in tables) and (kinds is None or c.kind in kinds)]
-    results = run_concurrently([evaluate(c) for c in selected], workers)
+    def nulls_of(table, columns):
+        def task():
+            path = f"{failures_dir}/not_null__{table}"
+            df = relations[table]
+            flags = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]),
+                             lambda x: x.isNotNull())
+            (df.withColumn("_nulls", flags).where(F.size("_nulls") > 0)
+             .withColumn("column_name", F.explode("_nulls")).drop("_nulls")
+             .write.mode("overwrite").partitionBy("column_name").parquet(path))
+            found = {r["column_name"]: r["n"] for r in read_failures(spark, path)
+                     .groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+            return {(table, c, "not_null"): found.get(c, 0) for c in columns}
+        return task
+
+    tasks = [single(c) for c in selected if c.kind != "not_null"]
+    tasks += [nulls_of(t, cols) for t, cols in not_null.items()]
+    failures: dict = {}
+    for part in run_concurrently(tasks, workers):
+        failures.update(part)
+    rows = [(c.table, c.column, c.kind, failures[(c.table, c.column, c.kind)],
+             failures[(c.table, c.column, c.kind)] == 0) for c in selected]
     return spark.createDataFrame(
-        results, "table_name string, column_name string, check_name string, failures bigint, passed boolean")
+        rows, "table_name string, column_name string, check_name string, failures bigint, passed boolean")
+
+
+def read_failures(spark: SparkSession, path: str) -> DataFrame:
+    """Stored failing rows of a check folder (no rows if the check found none)."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:  # an empty write leaves no readable files
+        return spark.createDataFrame([], "column_name string")
 
 
 MART_LAYOUT = {
