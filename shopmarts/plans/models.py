@@ -94,14 +94,14 @@ def build_models(sources: dict[str, DataFrame], params: RunParams = DEFAULT_RUN,
 _RUN_TS = "TIMESTAMP '2026-01-02 00:00:00'"
 
 
-def _trunc_ratio_sql(a: str, b: str, scale: int) -> str:
+def trunc_ratio_sql(a: str, b: str, scale: int) -> str:
     f = 10 ** scale
     return (f"CAST((CAST(({a})*{f} AS HUGEINT)*{f} // NULLIF(CAST(({b})*{f} AS HUGEINT), 0))"
             f" * {1 / f:.{scale}f} AS DECIMAL(18,{scale}))")
 
 
-def _ratio_or_zero_sql(a: str, b: str, scale: int = 4) -> str:
-    return f"CASE WHEN ({b}) > 0 THEN {_trunc_ratio_sql(a, b, scale)} ELSE CAST(0 AS DECIMAL(18,{scale})) END"
+def ratio_or_zero_sql(a: str, b: str, scale: int = 4) -> str:
+    return f"CASE WHEN ({b}) > 0 THEN {trunc_ratio_sql(a, b, scale)} ELSE CAST(0 AS DECIMAL(18,{scale})) END"
 
 
 MODELS_CTE_SQL = f"""
@@ -112,7 +112,7 @@ WITH stg_customers AS (
 ), stg_products AS (
   SELECT product_id, product_name, category, price, cost, created_at,
          CAST(price - cost AS DECIMAL(18,2)) AS profit_margin,
-         {_trunc_ratio_sql('price - cost', 'price', 2)} AS profit_margin_pct,
+         {trunc_ratio_sql('price - cost', 'price', 2)} AS profit_margin_pct,
          {_RUN_TS} AS loaded_at
   FROM products
 ), stg_orders AS (
@@ -161,7 +161,7 @@ WITH stg_customers AS (
 ), enriched_profit AS (
   SELECT *, CAST(line_total - line_cost AS DECIMAL(18,4)) AS line_profit FROM enriched_base
 ), int_order_items_enriched AS (
-  SELECT *, {_ratio_or_zero_sql('line_profit', 'line_total')} AS line_profit_margin_pct
+  SELECT *, {ratio_or_zero_sql('line_profit', 'line_total')} AS line_profit_margin_pct
   FROM enriched_profit
 ), customer_rollup AS (
   SELECT customer_id,
@@ -202,7 +202,7 @@ WITH stg_customers AS (
          CAST(coalesce(r.total_profit, 0) AS DECIMAL(28,4)) AS total_profit,
          coalesce(r.avg_selling_price, CAST(p.price AS DOUBLE)) AS avg_selling_price,
          CASE WHEN coalesce(r.total_revenue, 0) > 0
-              THEN {_trunc_ratio_sql('coalesce(r.total_profit, 0)', 'r.total_revenue', 4)}
+              THEN {trunc_ratio_sql('coalesce(r.total_profit, 0)', 'r.total_revenue', 4)}
               ELSE CAST(p.profit_margin_pct AS DECIMAL(18,4)) END AS realized_profit_margin_pct,
          {_RUN_TS} AS _loaded_at
   FROM stg_products p LEFT JOIN product_rollup r ON p.product_id = r.product_id
@@ -225,7 +225,7 @@ WITH stg_customers AS (
   SELECT order_id, customer_id, customer_name, email, country, customer_segment, order_date,
          order_timestamp, status, order_month, order_year, total_amount, total_revenue,
          total_cost, total_profit, distinct_products, total_items,
-         {_ratio_or_zero_sql('total_profit', 'total_revenue')} AS profit_margin_pct,
+         {ratio_or_zero_sql('total_profit', 'total_revenue')} AS profit_margin_pct,
          days_since_signup, {_RUN_TS} AS _loaded_at
   FROM fct_base
 ), daily_base AS (
@@ -242,8 +242,8 @@ WITH stg_customers AS (
 ), daily_sales_summary AS (
   SELECT sales_date, total_orders, completed_orders, unique_customers, total_revenue,
          total_cost, total_profit, total_items_sold, avg_order_value,
-         {_ratio_or_zero_sql('total_profit', 'total_revenue')} AS profit_margin_pct,
-         {_ratio_or_zero_sql('total_revenue', 'completed_orders')} AS revenue_per_completed_order,
+         {ratio_or_zero_sql('total_profit', 'total_revenue')} AS profit_margin_pct,
+         {ratio_or_zero_sql('total_revenue', 'completed_orders')} AS revenue_per_completed_order,
          {_RUN_TS} AS _loaded_at
   FROM daily_base
 )

@@ -194,8 +194,8 @@ def _with(extra_ctes: str, select: str) -> str:
 
 
 def _ratio(a: str, b: str) -> str:
-    from shopmarts.plans.models import _ratio_or_zero_sql
-    return _ratio_or_zero_sql(a, b, 4)
+    from shopmarts.plans.models import ratio_or_zero_sql
+    return ratio_or_zero_sql(a, b, 4)
 
 
 CATEGORY_MONTHLY_SALES_SQL = _with("", f"""
