@@ -4,7 +4,7 @@
 instead range-partitions and sorts the data and tags each row with its partition index
 and a position that ascends within the partition. That tagged data is written once to
 the shared folder, so every later pass sees the same tags even if tasks are retried;
-the row counts per partition (one small row each) become offsets, and each row's rank is
+the row counts per partition (one number each) become offsets, and each row's rank is
 its partition's offset plus its position inside the partition.
 """
 
@@ -26,13 +26,15 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
      .withColumn("_mid", F.monotonically_increasing_id())
      .write.parquet(path))
     tagged = spark.read.parquet(path)
-    # One row per partition: bounded by the partition count, not the data.
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
-    offsets = counts.select(
-        "_pid", "_m0",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"))
-    return (tagged.join(F.broadcast(offsets), "_pid")
+    # One count per partition: bounded by the partition count, not the data.
+    counts = sorted((r["_pid"], r["_n"], r["_m0"]) for r in tagged.groupBy("_pid").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0")).collect())
+    offsets, before = [], 0
+    for pid, n, m0 in counts:
+        offsets.append((pid, m0, before))
+        before += n
+    table = spark.createDataFrame(offsets, "_pid int, _m0 long, _off long")
+    return (tagged.join(F.broadcast(table), "_pid")
             .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("long"))
             .drop("_pid", "_mid", "_m0", "_off"))
 
