@@ -1,10 +1,15 @@
-"""Connected components of a bipartite graph (entities linked through shared values).
+"""Connected components of links between ids.
 
-Min-label propagation with joins and aggregations: every entity starts with its own id as
-label; each round, a value takes the smallest label of its entities and each entity the
-smallest label of its values. Rounds repeat until no label changes; the label is then
-the smallest id of the component. Each round's labels are written to the shared folder
-and read back, so lineage stays short and a lost executor costs one round at most.
+Every round joins each node's larger neighbours to its smallest neighbour, then each
+node's smaller neighbours to the smallest of them. Trees flatten into stars whose centre
+is the smallest id of the component; a chain's length roughly halves each round, so the
+rounds grow with the logarithm of the longest chain. There is no round limit: the links
+only ever move to smaller ids, so the process ends.
+
+Each round's links are written to the shared folder and read back, so lineage stays short
+and a lost executor costs one round at most; the round before is deleted once it is no
+longer read. Minima are combined before the shuffle, and a hot node's links meet a single
+row in the joins, which adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -12,27 +17,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmarts.session import fresh_dir
+from shopmarts.session import drop_dir, fresh_dir
+
 
+def _state(edges: DataFrame) -> tuple:
+    """Number of links and an order-free checksum of them."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
-def connected_components(edges: DataFrame, entity: str, value: str,
-                         max_rounds: int = 100) -> DataFrame:
+
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b); component is the smallest id
+    reachable. Links with a NULL end are ignored; a link to itself gives a component of one."""
+    spark = links.sparkSession
+    work = fresh_dir(spark, "components")
+    links = links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+     .write.parquet(f"{work}/links-0"))
+    edges = spark.read.parquet(f"{work}/links-0")
+    loops = edges.where("u = v").select("u", "v")
+    edges = edges.where("u > v")
+    state, round_no = _state(edges), 0
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        centre = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        large = (both.where("v > u").join(centre, "u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        centre = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(centre, "u").where("v > m")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(centre.withColumnRenamed("m", "v")).distinct())
+        round_no += 1
+        small.write.parquet(f"{work}/links-{round_no}")
+        edges = spark.read.parquet(f"{work}/links-{round_no}")
+        if round_no > 1:
+            drop_dir(spark, f"{work}/links-{round_no - 1}")
+        before, state = state, _state(edges)
+        if state == before:
+            break
+    stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    centres = edges.select(F.col("v").alias("node"), F.col("v").alias("component"))
+    alone = loops.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return (stars.unionByName(centres.distinct()).unionByName(alone)
+            .groupBy("node").agg(F.min("component").alias("component")))
+
+
+def connected_components(edges: DataFrame, entity: str, value: str) -> DataFrame:
     """(entity, component) for every entity of ``edges`` (entity, value); component is
     the smallest entity id reachable through shared values."""
-    spark = edges.sparkSession
-    work = fresh_dir(spark, "components")
-    edges.select(entity, value).distinct().write.parquet(f"{work}/edges")
-    edges = spark.read.parquet(f"{work}/edges")
-    labels = edges.select(entity).distinct().withColumn("component", F.col(entity))
-    for round_no in range(max_rounds):
-        by_value = (edges.join(labels, entity)
-                    .groupBy(value).agg(F.min("component").alias("_vl")))
-        (edges.join(by_value, value).groupBy(entity).agg(F.min("_vl").alias("component"))
-         .write.parquet(f"{work}/labels-{round_no}"))
-        new_labels = spark.read.parquet(f"{work}/labels-{round_no}")
-        changed = (new_labels.join(labels.withColumnRenamed("component", "_old"), entity)
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    pairs = edges.select(entity, value)
+    first = pairs.groupBy(value).agg(F.min(entity).alias("_first"))
+    links = pairs.join(first, value).select(entity, "_first")
+    return (linked_components(links, entity, "_first")
+            .withColumnRenamed("node", entity))

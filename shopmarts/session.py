@@ -46,6 +46,21 @@ def shared_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+# Folders handed out by fresh_dir in this process; drop_dir deletes nothing else.
+_made: set[str] = set()
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared folder for one run's outputs."""
-    return f"{shared_dir(spark)}/shopmarts/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/shopmarts/{label}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def drop_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that fresh_dir made in this process, or one below it, once nothing
+    reads it any more."""
+    if not any(path == made or path.startswith(f"{made}/") for made in _made):
+        raise ValueError(f"{path} was not made by this run")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
