@@ -47,6 +47,24 @@ class _Powers:
 _powers = _Powers()
 
 
+class ByteHashes:
+    """Hashes of any stretches of some bytes, from one running polynomial sum."""
+
+    _byte = _random.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+
+    def __init__(self, data: np.ndarray):
+        up, self.down = _powers.get(len(data) + 1)
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self._byte[data] * up[:-1], out=self.total[1:])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.total[end] - self.total[start]) * self.down[start])
+
+    def all(self, size: int) -> np.ndarray:
+        """One hash for every stretch of ``size`` bytes."""
+        return mix((self.total[size:] - self.total[:-size]) * self.down[:len(self.total) - size])
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes and the offsets of its rows; a null row is empty."""
     if isinstance(column, pa.ChunkedArray):
