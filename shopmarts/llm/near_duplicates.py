@@ -67,11 +67,11 @@ def _sign(words: int):
             sets = shingle_sets(*utf8(batch.column(1)), words)
             prints = [_fingerprint(s) for s in sets]
             yield pa.RecordBatch.from_arrays([
-                pa.array(range(row, row + len(sets)), pa.int64()), batch.column(0),
+                pa.array(range(row, row + len(sets)), pa.int64()), batch.column(0), batch.column(2),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([p[0] for p in prints], pa.int64()), pa.array([p[1] for p in prints], pa.int64()),
                 pa.array([signature(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
-            ], names=["node", "doc_id", "n_shingles", "high", "low", "postings"])
+            ], names=["node", "doc_id", "digest", "n_shingles", "high", "low", "postings"])
             row += len(sets)
     return run
 
@@ -171,18 +171,19 @@ def _candidates(sets: DataFrame, work: str, percent: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
+    """(doc_id, n_shingles, component_id, kept, digest) for every row of ``docs``.
 
     Documents whose shingle sets reach ``percent`` / 100 in Jaccard similarity are linked.
     ``component_id`` is the smallest doc_id reachable over links, and ``kept`` tells whether
-    that is the document itself. A NULL or empty text has 0 shingles and its own component;
+    that is the document itself; ``digest`` is the text's xxhash64. A NULL or empty text has 0 shingles and its own component;
     a NULL doc_id never names a component that has another id. An empty table gives an empty
     result. Other columns are ignored.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     work = fresh_dir(spark, "near-duplicates")
-    docs.mapInArrow(_sign(words), "node long, doc_id long, n_shingles long, high long, low long, "
+    digested = docs.withColumn("digest", F.xxhash64("text"))
+    digested.mapInArrow(_sign(words), "node long, doc_id long, digest long, n_shingles long, high long, low long, "
                                   "postings array<long>").write.parquet(f"{work}/rows")
     rows = spark.read.parquet(f"{work}/rows")
     (rows.where("n_shingles > 0").groupBy("high", "low")
@@ -216,9 +217,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (rows.join(named, ["high", "low"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept")))
+                    F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept"), "digest"))
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group, the one with the smallest doc_id.
+
+    Documents without words are in no group and stay. Of rows that share that doc_id, the one with
+    the smallest text digest stays. A group whose ids are all NULL keeps one row too.
+    """
+    groups = near_duplicates(docs, words, percent)
+    first = (groups.withColumn("empty", F.col("n_shingles") == 0)
+             .where(F.col("kept") | F.col("component_id").isNull())
+             .groupBy("component_id", "empty").agg(F.min("digest").alias("digest")))
+    own = docs.withColumn("_digest", F.xxhash64(F.col("text").cast("string")))
+    chosen = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("_digest") == F.col("digest"))
+    first = first.select("component_id", "digest")
+    return own.join(first, chosen, "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate group of every document on shingles of four words."""
-    return near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"), words=4)
+    groups = near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"), words=4)
+    return groups.drop("digest")
