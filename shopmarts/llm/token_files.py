@@ -130,7 +130,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     pa.array(np.diff(cuts), pa.int64()),
                     pa.array([zlib.crc32(ids[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.int64()),
                 ], names=["doc_id", "start", "n_tokens", "ids_crc32"])
-    rows = files.select("name", "start").repartition("name")
+    rows = files.select("name", "start").repartition(max(1, files.count()), "name")
     return rows.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
