@@ -3,24 +3,24 @@
 A byte goes if a string of ``LENGTH`` bytes around it also starts earlier: in a document with a
 smaller doc_id, or before in the same one. Comparing all such strings of a corpus would take a row
 per byte, so strings are first grouped by a mark that they carry in themselves: the smallest hash of
-their ``GRAM``-byte stretches. Equal strings have equal marks, and neighbouring strings
-mostly share theirs, so a document becomes runs of neighbouring strings with one mark, about one
-run for 30 bytes.
+their shorter stretches. Equal strings have equal marks, and neighbouring strings mostly share
+theirs, so a document becomes runs of neighbouring strings with one mark.
 
 1. Runs whose mark occurs once in all repeat nothing and are dropped; these are nearly all.
 2. Of runs that are equal from end to end, all but the first are removed whole.
 3. First runs that share a mark, but not the whole run, stand at the edges of repeated passages;
-   others hold their mark twice and may repeat themselves. Only their strings are compared one by
-   one.
+   others hold their mark twice and may repeat themselves. Their strings stay open.
 
-Minima and counts are combined before each shuffle, so a passage that is in every document costs
-one row per task. Positions are numbers that ascend with doc_id and place, which makes "earlier" a
-comparison of two numbers.
+This is done with short stretches for whole texts, with longer ones for what is left open, and at
+last string by string. Minima and counts are combined before each shuffle, so a passage that is in
+every document costs one row per task. Positions are numbers that ascend with doc_id and place,
+which makes "earlier" a comparison of two numbers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmarts.llm.words import ByteHashes, slices, utf8
-from shopmarts.session import drop_dir, fresh_dir
+from shopmarts.session import drop_dir, fresh_dir, short_shuffles
 
 LENGTH = 100
-GRAM = 40
+# Lengths of the stretches that marks are chosen from, for strings of LENGTH bytes.
+GRAMS = (40, 88, 100)
 
 
 def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,11 +56,11 @@ def window_minima(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def _marks(data: np.ndarray, length: int) -> tuple[ByteHashes, np.ndarray, np.ndarray]:
+def _marks(data: np.ndarray, length: int, gram: int) -> tuple[ByteHashes, np.ndarray, np.ndarray]:
     """The mark of every string of ``length`` bytes, and the hashes it is chosen from."""
     hashes = ByteHashes(data)
-    grams = hashes.all(min(GRAM, length))
-    return hashes, window_minima(grams, length - min(GRAM, length) + 1).view(np.int64), grams.view(np.int64)
+    grams = hashes.all(gram)
+    return hashes, window_minima(grams, length - gram + 1).view(np.int64), grams.view(np.int64)
 
 
 def _recurs(grams: np.ndarray, mark: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -69,51 +70,46 @@ def _recurs(grams: np.ndarray, mark: np.ndarray, start: np.ndarray, size: np.nda
     return np.add.reduceat(grams[at] == np.repeat(mark, size), before, dtype=np.int64) > 1
 
 
-def _runs(length: int):
-    """(mark, run, place, start, strings, recurs) for every run of strings with one mark."""
+RUN = "mark long, run long, place long, start long, strings long, recurs boolean"
+
+
+def _strings(offsets: np.ndarray, cuts: list | None, length: int) -> np.ndarray:
+    """Where strings start that lie in one document and, if given, in its ``cuts``."""
+    if cuts is None:
+        spans = [(a, b - length + 1) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+    else:
+        spans = [(a + c["start"], a + c["start"] + c["strings"]) for a, own in zip(offsets.tolist(), cuts) for c in own]
+    return np.concatenate([np.zeros(0, np.int64), *(np.arange(a, b) for a, b in spans if b > a)])
+
+
+def _runs(length: int, gram: int):
+    """Runs of neighbouring strings with one mark; with ``gram`` = ``length`` every string alone."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column("body"))
             places = np.asarray(batch.column("place"))
+            cuts = batch.column("cuts") if "cuts" in batch.schema.names else None
             for a, b in slices(offsets):
-                begin, end = int(offsets[a]), int(offsets[b])
-                if end - begin < length:
+                own = offsets[a:b + 1] - offsets[a]
+                at = _strings(own, cuts and cuts.slice(a, b - a).to_pylist(), length)
+                if not len(at):
                     continue
-                hashes, marks, grams = _marks(data[begin:end], length)
-                own = offsets[a:b + 1] - begin
-                first, last = own[:-1], own[1:] - length + 1  # strings that lie in one document
-                whole = last > first
-                edge = np.zeros(len(marks) + 1, bool)
-                edge[1:-1] = marks[1:] != marks[:-1]
-                edge[first[whole]] = edge[last[whole]] = True
-                cuts = np.flatnonzero(edge)
-                row = np.searchsorted(own, cuts[:-1], "right") - 1
-                inside = cuts[:-1] < last[row]
-                start, stop, row = cuts[:-1][inside], cuts[1:][inside], row[inside]
-                if not len(start):
-                    continue
-                recurs = _recurs(grams, marks[start], start, stop - start + length - min(GRAM, length))
+                hashes, marks, grams = _marks(data[int(offsets[a]):int(offsets[b])], length, gram)
+                row, mark = np.searchsorted(own, at, "right") - 1, marks[at]
+                edge = np.ones(len(at) + 1, bool)
+                if gram < length:
+                    edge[1:-1] = (mark[1:] != mark[:-1]) | (at[1:] != at[:-1] + 1) | (row[1:] != row[:-1])
+                edge = np.flatnonzero(edge)
+                first, strings = edge[:-1], np.diff(edge)
+                start, row, mark = at[first], row[first], mark[first]
+                recurs = _recurs(grams, mark, start, strings + length - gram)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(marks[start]), pa.array(hashes.of(start, stop + length - 1).view(np.int64)),
-                    pa.array(places[a:b][row]), pa.array((start - own[row]).astype(np.int64)),
-                    pa.array((stop - start).astype(np.int64)), pa.array(recurs)],
+                    pa.array(mark), pa.array(hashes.of(start, start + strings - 1 + length).view(np.int64)),
+                    pa.array(places[a:b][row]), pa.array(start - own[row]), pa.array(strings), pa.array(recurs)],
                     names=["mark", "run", "place", "start", "strings", "recurs"])
     return run
 
 
-def _strings(length: int):
-    """(mark, string, place, start) for every string of the runs in ``cuts``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place, body, cuts in zip(batch.column("place").to_pylist(), batch.column("body"), batch.column("cuts")):
-                hashes, marks, _ = _marks(np.frombuffer(body.as_buffer(), np.uint8), length)
-                starts = np.concatenate([np.arange(c["start"], c["start"] + c["strings"]) for c in cuts.as_py()])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(marks[starts]), pa.array(hashes.of(starts, starts + length).view(np.int64)),
-                    pa.array(np.full(len(starts), place)), pa.array(starts)], names=["mark", "string", "place", "start"])
-    return run
-
-
 def _cut(length: int):
     """Removes the bytes that the strings in ``cuts`` cover."""
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -148,41 +144,50 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     spark = docs.sparkSession
     work = fresh_dir(spark, "repeats")
-    body = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    (docs.select(F.col("doc_id").cast("long"), body.alias("body"))
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_number, "place long, doc_id long, body binary").write.parquet(f"{work}/texts"))
-    texts = spark.read.parquet(f"{work}/texts")
-    runs = texts.select("place", "body").mapInArrow(
-        _runs(length), "mark long, run long, place long, start long, strings long, recurs boolean")
-    common = (runs.groupBy("mark").agg(F.count("*").alias("held"),
-                                       ((F.min("run") != F.max("run")) | F.max("recurs")).alias("mixed"))
-              .where("held > 1 or mixed").drop("held"))
-    runs.drop("recurs").join(common, "mark").write.parquet(f"{work}/runs")
-    runs = spark.read.parquet(f"{work}/runs")
-
-    at = F.col("place") + F.col("start")
-    first = runs.groupBy("mark", "run", "strings").agg(
-        F.min(F.struct(at.alias("at"), "place", "start")).alias("first"), F.first("mixed").alias("mixed"))
-    whole = (runs.join(first.select("mark", "run", "strings", "first.at"), ["mark", "run", "strings"])
-             .where(at > F.col("at")).select("place", "start", "strings"))
-    edges = (first.where("mixed").select("first.place", "first.start", "strings").groupBy("place")
-             .agg(F.collect_list(F.struct("start", "strings")).alias("cuts")))
-    (texts.join(edges, "place").select("place", "body", "cuts")
-     .mapInArrow(_strings(length), "mark long, string long, place long, start long").write.parquet(f"{work}/strings"))
-    strings = spark.read.parquet(f"{work}/strings")
-    seen = strings.groupBy("mark", "string").agg(F.min(at).alias("at"), F.count("*").alias("held")).where("held > 1")
-    single = (strings.join(seen, ["mark", "string"]).where(at > F.col("at"))
-              .select("place", "start", F.lit(1).cast("long").alias("strings")))
-    (whole.unionByName(single).groupBy("place").agg(F.collect_list(F.struct("start", "strings")).alias("cuts"))
-     .write.parquet(f"{work}/cuts"))
-    for done in ("runs", "strings"):
-        drop_dir(spark, f"{work}/{done}")
+    with short_shuffles(spark):
+        body = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+        (docs.select(F.col("doc_id").cast("long"), body.alias("body"))
+         .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+         .mapInArrow(_number, "place long, doc_id long, body binary").write.parquet(f"{work}/texts"))
+        texts = spark.read.parquet(f"{work}/texts")
+        open_texts = texts.select("place", "body")
+        for level, gram in enumerate(GRAMS):
+            open_texts = _resolve(open_texts, texts, length, min(gram, length), f"{work}/{level}")
+        removed = [spark.read.parquet(f"{work}/{level}/removed") for level in range(len(GRAMS))]
+        (reduce(DataFrame.unionByName, removed).groupBy("place")
+         .agg(F.collect_list(F.struct("start", "strings")).alias("cuts")).write.parquet(f"{work}/cuts"))
+        for level in range(len(GRAMS)):
+            drop_dir(spark, f"{work}/{level}")
     cuts = spark.read.parquet(f"{work}/cuts")
     return texts.join(cuts, "place", "left").select("doc_id", "body", "cuts").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
 
 
+def _resolve(open_texts: DataFrame, texts: DataFrame, length: int, gram: int, folder: str) -> DataFrame:
+    """Store the runs that are equal to earlier ones; returns the texts with the runs left open."""
+    spark = texts.sparkSession
+    runs = open_texts.mapInArrow(_runs(length, gram), RUN)
+    common = (runs.groupBy("mark").agg(F.sum(F.when(F.col("recurs"), 2).otherwise(1)).alias("held"))
+              .where("held > 1").drop("held"))
+    runs.join(common, "mark").write.parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs")
+    at = F.col("place") + F.col("start")
+    key = ["mark", "run", "strings"]
+    (runs.groupBy(*key).agg(F.min(F.struct(at.alias("at"), "place", "start")).alias("first"),
+                            F.max("recurs").alias("recurs")).write.parquet(f"{folder}/first"))
+    first = spark.read.parquet(f"{folder}/first")
+    (runs.join(first.select(*key, "first.at"), key).where(at > F.col("at"))
+     .select("place", "start", "strings").write.parquet(f"{folder}/removed"))
+    if gram == length:
+        return texts.limit(0)
+    mixed = (first.groupBy("mark").agg(F.count("*").alias("runs"), F.max("recurs").alias("recurs"))
+             .where("runs > 1 or recurs").select("mark"))
+    cuts = (first.join(mixed, "mark").select("first.place", "first.start", "strings").groupBy("place")
+            .agg(F.sort_array(F.collect_list(F.struct("start", "strings"))).alias("cuts")))
+    cuts.write.parquet(f"{folder}/open")
+    return texts.join(spark.read.parquet(f"{folder}/open"), "place").select("place", "body", "cuts")
+
+
 def removal_digests(removed: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) of documents without their repeats."""
     return removed.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
