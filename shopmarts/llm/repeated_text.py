@@ -73,13 +73,21 @@ def _recurs(grams: np.ndarray, mark: np.ndarray, start: np.ndarray, size: np.nda
 RUN = "mark long, run long, place long, start long, strings long, recurs boolean"
 
 
-def _strings(offsets: np.ndarray, cuts: list | None, length: int) -> np.ndarray:
+def _listed(cuts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All (start, strings) of the rows' cuts, and where each row's begin; NULL has none."""
+    ends = np.cumsum(np.asarray(cuts.value_lengths().fill_null(0)), dtype=np.int64)
+    flat = cuts.flatten()
+    return np.asarray(flat.field("start")), np.asarray(flat.field("strings")), np.append(0, ends)
+
+
+def _strings(offsets: np.ndarray, cuts: pa.ListArray | None, length: int) -> np.ndarray:
     """Where strings start that lie in one document and, if given, in its ``cuts``."""
     if cuts is None:
-        spans = [(a, b - length + 1) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+        start, size = offsets[:-1], np.maximum(0, np.diff(offsets) - length + 1)
     else:
-        spans = [(a + c["start"], a + c["start"] + c["strings"]) for a, own in zip(offsets.tolist(), cuts) for c in own]
-    return np.concatenate([np.zeros(0, np.int64), *(np.arange(a, b) for a, b in spans if b > a)])
+        start, size, rows = _listed(cuts)
+        start = start + np.repeat(offsets[:-1], np.diff(rows))
+    return np.arange(int(size.sum())) + np.repeat(start - (np.cumsum(size) - size), size)
 
 
 def _runs(length: int, gram: int):
@@ -91,7 +99,7 @@ def _runs(length: int, gram: int):
             cuts = batch.column("cuts") if "cuts" in batch.schema.names else None
             for a, b in slices(offsets):
                 own = offsets[a:b + 1] - offsets[a]
-                at = _strings(own, cuts and cuts.slice(a, b - a).to_pylist(), length)
+                at = _strings(own, None if cuts is None else cuts.slice(a, b - a), length)
                 if not len(at):
                     continue
                 hashes, marks, grams = _marks(data[int(offsets[a]):int(offsets[b])], length, gram)
@@ -112,25 +120,32 @@ def _runs(length: int, gram: int):
 
 def _cut(length: int):
     """Removes the bytes that the strings in ``cuts`` cover."""
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, spans = [], []
-            for body, cuts in zip(batch.column("body"), batch.column("cuts")):
-                body, own = body.as_py(), []
-                for start, strings in sorted((c["start"], c["strings"]) for c in cuts.as_py() or []):
-                    end = start + strings - 1 + length
-                    if own and start <= own[-1]["end"]:
-                        own[-1]["end"] = max(own[-1]["end"], end)
-                    else:
-                        own.append({"start": start, "end": end})
-                edges = [0, *(x for span in own for x in (span["start"], span["end"])), len(body)]
-                kept.append(b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])))
-                spans.append(own)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(b) for b in batch.column("body").to_pylist()], pa.int64()),
-                                              pa.array(spans, kind), pa.array(kept, pa.binary())],
-                                             names=["doc_id", "n_bytes", "removed", "kept"])
+            starts, strings, rows = _listed(batch.column("cuts"))
+            kept, sizes, spans, counts = [], [], [np.zeros((0, 2), np.int64)], []
+            for n, value in enumerate(batch.column("body")):
+                body = value.as_py()
+                start = starts[rows[n]:rows[n + 1]]
+                sizes.append(len(body))
+                counts.append(0)
+                if len(start):
+                    order = np.argsort(start, kind="stable")
+                    start = start[order]
+                    end = np.maximum.accumulate(start + strings[rows[n]:rows[n + 1]][order] - 1 + length)
+                    apart = np.flatnonzero(start[1:] > end[:-1])
+                    own = np.column_stack([start[np.append(0, apart + 1)], end[np.append(apart, len(end) - 1)]])
+                    edges = [0, *own.ravel().tolist(), len(body)]
+                    body = b"".join([body[a:b] for a, b in zip(edges[::2], edges[1::2])])
+                    spans.append(own)
+                    counts[-1] = len(own)
+                kept.append(body)
+            own = np.concatenate(spans)
+            places = pa.StructArray.from_arrays([pa.array(own[:, 0]), pa.array(own[:, 1])], ["start", "end"])
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array(sizes, pa.int64()),
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), places),
+                pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
     return run
 
 
