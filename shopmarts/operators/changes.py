@@ -60,8 +60,8 @@ def version_history(base: DataFrame, changes: DataFrame, key: str, seq: str,
     # base versions precede every change.
     bucket = bucket if bucket is not None else F.coalesce(
         F.to_date("_commit"), F.lit("0001-01-01").cast("date"))
-    linked = with_next(events, [key], bucket, [F.col("version_seq")], ["_event_time"])
+    linked = with_next(events, [key], bucket, [F.col("version_seq")], ["_event_time", "version_seq"])
     return (linked.where(F.col("_op") != "D")
             .select(key, "version_seq", *columns, "valid_from",
                     F.col("next__event_time").alias("valid_to"),
-                    F.col("next__event_time").isNull().alias("is_current")))
+                    F.col("next_version_seq").isNull().alias("is_current")))

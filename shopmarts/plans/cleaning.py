@@ -23,11 +23,18 @@ from shopmarts.plans.checks import ORDER_STATUSES, SOURCE_KEYS
 STATUS_SPELLINGS = {"canceled": "cancelled"}
 
 
+# The time that tells which version of a row is the latest.
+VERSION_TIME = {"customers": "signup_date", "products": "created_at", "shop_orders": "order_timestamp"}
+
+
 def normalize_customers(df: DataFrame) -> DataFrame:
-    return df.select(
+    """Trimmed texts, lower-case addresses, and each country as it is written most often."""
+    names = (df.groupBy(F.trim("country").alias("country")).count()
+             .groupBy(F.lower("country").alias("_lower"))
+             .agg(F.max_by("country", F.struct("count", "country")).alias("_usual")))
+    return (df.withColumn("_lower", F.lower(F.trim("country"))).join(names, "_lower", "left").select(
         "customer_id", F.trim("customer_name").alias("customer_name"),
-        F.lower(F.trim("email")).alias("email"),
-        F.initcap(F.trim("country")).alias("country"), "signup_date", "is_active")
+        F.lower(F.trim("email")).alias("email"), F.col("_usual").alias("country"), "signup_date", "is_active"))
 
 
 def normalize_products(df: DataFrame) -> DataFrame:
@@ -97,9 +104,10 @@ def split_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame, DataFr
                 .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
     copies = versions.where(F.col("_copies") > 1).select(
         *cols, (F.col("_copies") - 1).alias("removed_copies"))
-    best = versions.groupBy(key).agg(F.max(F.struct(*[c for c in cols if c != key])).alias("_best"))
+    values = sorted((c for c in cols if c != key), key=lambda c: c != VERSION_TIME.get(table))
+    best = versions.groupBy(key).agg(F.max(F.struct(*values)).alias("_best"))
     ranked = versions.join(best, key).withColumn(
-        "_keep", F.struct(*[c for c in cols if c != key]) == F.col("_best"))
+        "_keep", F.struct(*values) == F.col("_best"))
     clean = ranked.where("_keep").select(*cols)
     # One quarantined row per superseded version; its extra exact copies are counted
     # with the removed copies like any other.

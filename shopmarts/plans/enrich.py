@@ -53,8 +53,8 @@ def int_order_items_enriched(stg_order_items: DataFrame, stg_orders: DataFrame,
                             F.col("cost").alias("product_cost"))
     line_cost = (F.col("quantity") * F.col("product_cost")).cast("decimal(18,2)")
     return (
-        li.join(o, "order_id", "inner")
-        .join(p, "product_id", "inner")
+        li.join(p, "product_id", "inner")
+        .join(o, "order_id", "inner")  # last, so that grouping lines by order needs no shuffle
         .select(
             "order_item_id", "order_id", "product_id", "quantity", "unit_price",
             "discount_percent", "line_total", "customer_id", "order_date", "order_timestamp",

@@ -108,10 +108,11 @@ WITH ev AS (
          quantity_reserved, updated_at, CASE WHEN op = 'D' THEN commit_ts ELSE updated_at END
   FROM inventory_changes
 ), linked AS (
-  SELECT *, lead(event_time) OVER (PARTITION BY inventory_id ORDER BY version_seq) AS valid_to FROM ev
+  SELECT *, lead(event_time) OVER (PARTITION BY inventory_id ORDER BY version_seq) AS valid_to,
+         lead(version_seq) OVER (PARTITION BY inventory_id ORDER BY version_seq) AS following FROM ev
 )
 SELECT inventory_id, version_seq, product_id, warehouse_location, quantity_available, quantity_reserved,
-       valid_from, valid_to, valid_to IS NULL AS is_current
+       valid_from, valid_to, following IS NULL AS is_current
 FROM linked WHERE op <> 'D'
 """
 

@@ -80,7 +80,8 @@ def run_checks(spark: SparkSession, relations: dict[str, DataFrame], failures_di
                              lambda x: x.isNotNull())
             (df.withColumn("_nulls", flags).where(F.size("_nulls") > 0)
              .withColumn("column_name", F.explode("_nulls")).drop("_nulls")
-             .write.mode("overwrite").partitionBy("column_name").parquet(path))
+             .write.mode("overwrite").option("partitionOverwriteMode", "static")  # columns without failures go too
+             .partitionBy("column_name").parquet(path))
             found = {r["column_name"]: r["n"] for r in read_failures(spark, path)
                      .groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
             return {(table, c, "not_null"): found.get(c, 0) for c in columns}

@@ -9,6 +9,9 @@ committed and the target is never half-loaded.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +20,30 @@ from shopmarts.sources.tables import schema_of
 ID_SUFFIX = "_id"
 
 
+def files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
+    """The files below ``path`` by their header line; files without any line are left out."""
+    files = spark.read.text(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        lines = list(pool.map(lambda file: spark.read.text(file).head(1), files))
+    groups: dict[str, list[str]] = {}
+    for file, line in zip(files, lines):
+        if line:
+            groups.setdefault(line[0].value, []).append(file)
+    return groups
+
+
 def read_csv(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
-    """Typed rows of ``table`` from header CSV files (strings parsed by name)."""
+    """Typed rows of ``table`` from header CSV files, each read by its own header."""
+    groups = files_by_header(spark, path)
+    if not groups:
+        return spark.createDataFrame([], schema_of(table))
+    return reduce(DataFrame.unionByName, [_typed(spark, files, table) for files in groups.values()])
+
+
+def _typed(spark: SparkSession, files: list[str], table: str) -> DataFrame:
+    """Typed rows of files with one header (strings parsed by name)."""
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("mode", "FAILFAST").option("escape", '"').csv(path))
+           .option("mode", "FAILFAST").option("escape", '"').csv(files))
     missing = [f.name for f in schema_of(table).fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{table}: export lacks columns {missing}")

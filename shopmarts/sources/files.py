@@ -1,4 +1,4 @@
-"""Storage accounting from a file listing."""
+"""Storage accounting by table folder."""
 
 from __future__ import annotations
 
@@ -8,24 +8,19 @@ from pyspark.sql import functions as F
 from shopmarts.functions import readable_size
 
 
-def file_sizes(spark: SparkSession, root: str) -> DataFrame:
-    """(table_name, path, length) for every file below ``root/<table>/``.
-
-    The binary-file source lists files in parallel; only path and length are selected,
-    so file contents are never read.
-    """
-    root = root.rstrip("/")
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(root).select("path", "length"))
-    rel = F.regexp_extract(F.col("path"), r"^(?:file:)?/*(.*)$", 1)
-    base = root.lstrip("/").replace("file:", "").lstrip("/")
-    table = F.split(F.substring(rel, len(base) + 2, 1 << 30), "/").getItem(0)
-    return files.select(table.alias("table_name"), "path", "length")
+def folder_sizes(spark: SparkSession, root: str) -> list[tuple[str, int]]:
+    """(name, bytes) of every folder in ``root``: one summary each from the file system, which
+    counts all files at any depth, hidden ones too."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getScheme() == "file":
+        store = store.getRawFileSystem()  # the plain one leaves out checksum files
+    return [(s.getPath().getName(), store.getContentSummary(s.getPath()).getLength())
+            for s in store.listStatus(path) if s.isDirectory()]
 
 
 def storage_size_report(spark: SparkSession, root: str) -> DataFrame:
-    """Bytes stored per table directory below ``root``, largest first, human-readable."""
-    return (file_sizes(spark, root).groupBy("table_name")
-            .agg(F.sum("length").cast("long").alias("total_bytes"))
+    """Bytes stored per table folder below ``root``, largest first, human-readable."""
+    return (spark.createDataFrame(folder_sizes(spark, root), "table_name string, total_bytes bigint")
             .select("table_name", "total_bytes", readable_size(F.col("total_bytes")).alias("readable_size"))
             .orderBy(F.col("total_bytes").desc(), F.col("table_name").asc()))
