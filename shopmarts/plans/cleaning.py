@@ -116,9 +116,13 @@ def split_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame, DataFr
     return clean, rejected.unionByName(superseded), copies
 
 
-def clean_sources(sources: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, DataFrame, DataFrame]]:
-    """Clean every source; orders and lines are also checked against their parents."""
+def clean_sources(sources: dict[str, DataFrame], stored: dict[str, DataFrame] | None = None,
+                  ) -> dict[str, tuple[DataFrame, DataFrame, DataFrame]]:
+    """Clean every source; orders and lines are also checked against their parents.
+    ``stored`` has clean tables that are at hand already, so they aren't cleaned again."""
     out = {t: split_table(sources[t], t) for t in SOURCE_KEYS}
+    for table, clean in (stored or {}).items():
+        out[table] = (clean, *out[table][1:])
     customers, products = out["customers"][0], out["products"][0]
     orders, orders_q, orders_c = out["shop_orders"]
     known = orders.join(customers.select("customer_id"), "customer_id", "left_semi")
@@ -140,9 +144,13 @@ def clean_sources(sources: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, D
 def write_clean_sources(sources: dict[str, DataFrame], target: str, spark) -> DataFrame:
     """Store clean and quarantined copies under ``target``; report per table the input
     rows, clean rows, quarantined rows and removed exact copies."""
-    rows = []
-    for table, (clean, quarantined, copies) in clean_sources(sources).items():
-        clean.write.mode("overwrite").parquet(f"{target}/clean/{table}")
+    rows, stored = [], {}
+    for table in ("customers", "products"):
+        split_table(sources[table], table)[0].write.mode("overwrite").parquet(f"{target}/clean/{table}")
+        stored[table] = spark.read.parquet(f"{target}/clean/{table}")
+    for table, (clean, quarantined, copies) in clean_sources(sources, stored).items():
+        if table not in stored:
+            clean.write.mode("overwrite").parquet(f"{target}/clean/{table}")
         quarantined.write.mode("overwrite").parquet(f"{target}/quarantine/{table}")
         removed = copies.agg(F.coalesce(F.sum("removed_copies"), F.lit(0))).collect()[0][0]
         rows.append((table, sources[table].count(),
