@@ -313,6 +313,11 @@ def payment_failure_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return payments.payment_failure_rate(_payments(spark, source_dir))
 
 
+def payment_settlement_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = read_sources(spark, source_dir, ["shop_orders"])["shop_orders"]
+    return payments.payment_settlement_lag(orders, _payments(spark, source_dir))
+
+
 # ---------------------------------------------------------------- site activity
 
 def _activities(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -99,3 +99,35 @@ SELECT payment_method, CAST(date_trunc('month', transaction_timestamp) AS DATE)
        CAST(count(*) FILTER (WHERE transaction_status = 'failed') AS DOUBLE) / count(*) AS failure_rate
 FROM payment_transactions GROUP BY 1, 2
 """
+
+
+def _wall_seconds(time: str) -> F.Column:
+    """Seconds since 1970 on the wall clock, whatever the session's time zone."""
+    return (F.datediff(time, F.lit("1970-01-01").cast("date")).cast("decimal(20,6)") * 86400 + F.hour(time) * 3600
+            + F.minute(time) * 60 + F.date_part(F.lit("SECOND"), F.col(time)))
+
+
+def payment_settlement_lag(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Time from an order to its first completed payment, per payment method and month."""
+    ordered = orders.groupBy("order_id").agg(F.min("order_timestamp").alias("ordered")).where("ordered is not null")
+    settled = (payments.where(F.col("transaction_status") == COMPLETED).groupBy("order_id")
+               .agg(F.min(F.struct("transaction_timestamp", "transaction_id", "payment_method")).alias("first"))
+               .select("order_id", F.col("first.transaction_timestamp").alias("settled"), "first.payment_method"))
+    lag = (_wall_seconds("settled") - _wall_seconds("ordered")).cast("double")
+    return (ordered.join(settled, "order_id").withColumn("lag", lag)
+            .groupBy("payment_method", F.trunc("settled", "month").alias("month"))
+            .agg(F.count("*").alias("orders"), F.avg("lag").alias("mean_lag_seconds"),
+                 F.median("lag").alias("median_lag_seconds"), F.max("lag").alias("max_lag_seconds")))
+
+
+PAYMENT_SETTLEMENT_LAG_SQL = """
+WITH o AS (SELECT order_id, min(order_timestamp) AS ordered FROM shop_orders GROUP BY order_id),
+p AS (
+  SELECT order_id, payment_method, transaction_timestamp AS settled FROM payment_transactions
+  WHERE transaction_status = 'completed'
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY transaction_timestamp, transaction_id) = 1
+), l AS (SELECT p.*, date_diff('microsecond', ordered, settled) / 1e6 AS lag FROM o JOIN p USING (order_id) WHERE ordered IS NOT NULL)
+SELECT payment_method, CAST(date_trunc('month', settled) AS DATE) AS month, count(*) AS orders,
+       avg(lag) AS mean_lag_seconds, median(lag) AS median_lag_seconds, max(lag) AS max_lag_seconds
+FROM l GROUP BY ALL
+"""

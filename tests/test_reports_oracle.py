@@ -45,6 +45,7 @@ CASES = {
     "order_payment_status": payments.ORDER_PAYMENT_STATUS_SQL,
     "payment_method_daily": payments.PAYMENT_METHOD_DAILY_SQL,
     "payment_failure_rate": payments.PAYMENT_FAILURE_RATE_SQL,
+    "payment_settlement_lag": payments.PAYMENT_SETTLEMENT_LAG_SQL,
     "sessionize_activities": activity.SESSIONIZE_ACTIVITIES_SQL,
     "session_by_gap": activity.SESSION_BY_GAP_SQL,
     "activity_funnel": activity.ACTIVITY_FUNNEL_SQL,
