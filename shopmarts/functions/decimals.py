@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Integral division returns a signed 64-bit value (up to about 9.22e18); larger scaled
 # quotients would wrap. The guard compares in double precision with a 2% margin.
-_LONG_LIMIT = 9.0e18
+LONG_LIMIT = 9.0e18
 
 
 def trunc_div(numerator: Column, denominator: Column, scale: int,
@@ -29,7 +29,7 @@ def trunc_div(numerator: Column, denominator: Column, scale: int,
     safe_den = F.when(denominator != 0, denominator)
     integral = F.call_function("div", scaled, safe_den)
     guarded = F.when(
-        F.abs(numerator.cast("double")) * F.lit(float(factor)) >= F.abs(safe_den.cast("double")) * F.lit(_LONG_LIMIT),
+        F.abs(numerator.cast("double")) * F.lit(float(factor)) >= F.abs(safe_den.cast("double")) * F.lit(LONG_LIMIT),
         F.raise_error(F.lit("decimal ratio out of range")).cast("long"),
     ).otherwise(integral)
     unit = F.lit(Decimal(1).scaleb(-scale)).cast(f"decimal({scale + 1},{scale})")

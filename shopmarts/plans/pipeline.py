@@ -14,6 +14,7 @@ from shopmarts.plans.models import build_models
 from shopmarts.plans.publish import write_monthly, write_sorted
 from shopmarts.settings import DEFAULT_RUN, RunParams
 from shopmarts.sources import SOURCE_TABLES
+from shopmarts.sources.tables import nothing_stored
 
 
 class EmptySourceError(RuntimeError):
@@ -102,7 +103,9 @@ def read_failures(spark: SparkSession, path: str) -> DataFrame:
     """Stored failing rows of a check folder (no rows if the check found none)."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:  # an empty write leaves no readable files
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return spark.createDataFrame([], "column_name string")
 
 

@@ -11,15 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from shopmarts.functions.decimals import LONG_LIMIT
 from shopmarts.plans.models import MODEL_NAMES
 from shopmarts.settings import DEFAULT_RUN, RunParams
 from shopmarts.sources.tables import SCHEMAS, SOURCE_TABLES
 
 
 def _trunc(a: str, b: str, scale: int) -> str:
-    """a / b cut toward zero at ``scale`` places (NULL when b is 0)."""
+    """a / b cut toward zero at ``scale`` places (NULL when b is 0). Like
+    ``functions.trunc_div`` it fails when the scaled quotient does not fit in 64 bits."""
     f = 10 ** scale
-    return (f"CAST(CAST(((({a}) * {f}) div NULLIF(({b}), 0)) AS DECIMAL(38,0)) "
+    large = f"abs(CAST(({a}) AS DOUBLE)) * {f} >= abs(CAST(NULLIF(({b}), 0) AS DOUBLE)) * {LONG_LIMIT}"
+    whole = (f"CASE WHEN {large} THEN CAST(raise_error('decimal ratio out of range') AS BIGINT) "
+             f"ELSE (({a}) * {f}) div NULLIF(({b}), 0) END")
+    return (f"CAST(CAST(({whole}) AS DECIMAL(38,0)) "
             f"* CAST({1 / f:.{scale}f} AS DECIMAL({scale + 1},{scale})) AS DECIMAL(18,{scale}))")
 
 

@@ -7,6 +7,7 @@ times are wall-clock timestamps without zone.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -72,6 +73,11 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def nothing_stored(error: AnalysisException) -> bool:
+    """Whether a read failed because its path is absent or holds no data files yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class LazySources(dict):
     """Raw-table scans by name, each opened when first looked up."""
 

@@ -1,5 +1,6 @@
 """Results after a change of the data, a stop in between, or a change of file layout."""
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopmarts.operators.components import connected_components
 from shopmarts.plans.cleaning import normalize_customers, split_table
+from shopmarts.plans.incremental import refresh_months
 from shopmarts.plans.pipeline import run_checks
 from shopmarts.sources import read_sources
 from shopmarts.sources.csv import read_csv
@@ -73,3 +75,17 @@ def test_storage_report_counts_hidden_files_and_empty_tables(spark, folder):
         with open(f"{folder}/full/{name}", "w") as f:
             f.write("12345")
     assert {r.table_name: r.total_bytes for r in storage_size_report(spark, folder).collect()} == {"full": 15, "empty": 0}
+
+
+def test_refresh_adds_and_drops_orders_without_a_date(spark, data_root, folder):
+    sources = dict(read_sources(spark, f"{data_root}/sf0.001").items())
+    orders = sources["shop_orders"].where("order_date >= '2025-10-01'")
+    undated = (orders.join(sources["customers"], "customer_id", "left_semi").limit(1)
+               .withColumn("order_id", F.lit(-5).cast("long")).withColumn("order_date", F.lit(None).cast("date")))
+
+    def undated_facts(orders, since):
+        refresh_months(spark, {**sources, "shop_orders": orders}, folder, since)
+        return spark.read.parquet(f"{folder}/fct_orders").where("ym is null").select("order_id").distinct().collect()
+    assert undated_facts(orders, dt.date(2025, 10, 1)) == []
+    assert [r.order_id for r in undated_facts(orders.unionByName(undated), dt.date(2025, 12, 1))] == [-5]
+    assert undated_facts(orders, dt.date(2025, 12, 1)) == []
