@@ -5,8 +5,9 @@ this is repeated for ``CURVES`` projections. Each order is cut into ``RANGES`` r
 size. A query is compared with its own range and ``REACH`` ranges to either side, and
 the curves' best lists are merged. Scores are inner products of the original vectors.
 
-A vector's length is turned into one more coordinate before projecting, so the nearest by
-angle in the longer space is the one with the greatest inner product.
+A candidate's length is turned into one more coordinate before projecting. A query is placed by
+its direction, with 0 as that coordinate, so whatever its own length, the nearest in the longer
+space is the candidate with the greatest inner product.
 
 Recall depends on the share of vectors that the windows cover. The defaults reach 0.94 on
 vectors without structure, where no order can help much; for embeddings that form
@@ -48,17 +49,25 @@ def _keys(width: int, longest: float, curves: int):
     # Projections of vectors of one length spread by about 1 / sqrt(width) of it.
     cell = 8 / np.sqrt(width + 1) / (1 << BITS)
 
+    def place(rows: np.ndarray, last: np.ndarray) -> np.ndarray:
+        rows = np.column_stack([rows, last])
+        keys = [hilbert_keys(np.clip((rows @ turn) / cell + (1 << BITS - 1) + shift, 0, (1 << BITS) - 1), BITS)
+                for turn, shift in zip(turns, shifts)]
+        return np.stack(keys, axis=1).ravel()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = matrix(batch.column("vector"), width) / longest
-            rest = np.sqrt(np.maximum(0, 1 - (rows ** 2).sum(axis=1)))
-            rows = np.column_stack([rows, rest])
-            keys = [hilbert_keys(np.clip((rows @ turn) / cell + (1 << BITS - 1) + shift, 0, (1 << BITS) - 1), BITS)
-                    for turn, shift in zip(turns, shifts)]
+            rows = matrix(batch.column("vector"), width)
+            asks = np.asarray(batch.column("asks").fill_null(False))
+            asking = rows[asks] / np.abs(rows[asks]).max(axis=1, keepdims=True)
+            asking /= np.sqrt((asking ** 2).sum(axis=1, keepdims=True))
+            rows = rows / longest
+            ends = [np.arange(len(rows) + 1) * curves, np.append(0, np.cumsum(asks)) * curves]
+            keys = [place(rows, np.sqrt(np.maximum(0, 1 - (rows ** 2).sum(axis=1)))), place(asking, np.zeros(len(asking)))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("vec_id"), batch.column("vector"), batch.column("asks"),
-                 pa.FixedSizeListArray.from_arrays(pa.array(np.stack(keys, axis=1).ravel()), len(keys)).cast(pa.list_(pa.int64()))],
-                names=["vec_id", "vector", "asks", "keys"])
+                [batch.column("vec_id"), batch.column("vector"),
+                 *[pa.ListArray.from_arrays(pa.array(end, pa.int32()), pa.array(own)) for end, own in zip(ends, keys)]],
+                names=["vec_id", "vector", "keys", "query_keys"])
     return run
 
 
@@ -101,7 +110,7 @@ def nearest_on_curves(vectors: DataFrame, queries: Column, k: int = 20, curves:
     count, asked, width, longest = rows.agg(
         F.count("*"), F.count_if("asks"), F.max(F.size("vector")), F.max(length)).first()
     rows.mapInArrow(_keys(width or 1, longest or 1.0, curves), "vec_id long, vector array<double>, "
-                    "asks boolean, keys array<long>").write.parquet(f"{work}/keys")
+                    "keys array<long>, query_keys array<long>").write.parquet(f"{work}/keys")
     keyed = spark.read.parquet(f"{work}/keys")
     # A small table is one range, so that every query meets k others.
     ranges = max(1, min(ranges, count // (4 * k)))
@@ -110,15 +119,17 @@ def nearest_on_curves(vectors: DataFrame, queries: Column, k: int = 20, curves:
         steps = [n / ranges for n in range(1, ranges)]
         found = keyed.agg(*[F.percentile_approx(F.col("keys")[c], steps, 10_000) for c in range(curves)]).first()
         edges = [sorted(set(cuts)) for cuts in found]
-    placed = keyed.select("vec_id", "vector", "asks", F.posexplode("keys").alias("curve", "key"))
     cuts = F.array(*[F.array(*[F.lit(x) for x in own]).cast("array<long>") for own in edges])
-    placed = placed.withColumn("range", F.size(F.filter(cuts[F.col("curve")], lambda cut: cut < F.col("key"))))
+
+    def placed(keys: str) -> DataFrame:
+        rows = keyed.select("vec_id", "vector", F.posexplode(keys).alias("curve", "key"))
+        return rows.withColumn("range", F.size(F.filter(cuts[F.col("curve")], lambda cut: cut < F.col("key"))))
     stripes = max(1, -(-count // (ranges * STRIPE)))
     blocks = max(1, -(-asked * (2 * reach + 1) // (ranges * QUERY_BLOCK)))
-    candidates = placed.select(
+    candidates = placed("keys").select(
         "curve", "range", share("vec_id", stripes).alias("stripe"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(0).alias("query"), "vec_id", "vector")
-    asking = (placed.where("asks")
+    asking = (placed("query_keys")
               .withColumn("range", F.explode(F.sequence(F.col("range") - reach, F.col("range") + reach)))
               .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
               .select("curve", "range", "stripe", share("vec_id", blocks).alias("block"), F.lit(1).alias("query"), "vec_id", "vector"))

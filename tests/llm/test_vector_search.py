@@ -46,3 +46,14 @@ def test_curve_search_recall(vectors):
 def test_empty_table(vectors):
     assert largest_products(vectors.limit(0), F.lit(True)).count() == 0
     assert nearest_on_curves(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_curve_search_recall_of_mixed_lengths(spark):
+    random = np.random.default_rng(8)
+    rows = random.normal(size=(4000, 32)) * np.exp(random.normal(size=(4000, 1)) * 0.7)
+    table = spark.createDataFrame([(i, row) for i, row in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in nearest_on_curves(table, F.col("vec_id") % 20 == 0, 20).collect()}
+    scores = rows[::20] @ rows.T
+    scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    want = {(20 * q, i) for q, near in enumerate(np.argsort(-scores, axis=1)[:, :20].tolist()) for i in near}
+    assert len(got & want) >= 0.9 * len(want)
