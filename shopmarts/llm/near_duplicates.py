@@ -171,12 +171,13 @@ def _candidates(sets: DataFrame, work: str, percent: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept, digest) for every row of ``docs``.
+    """(doc_id, n_shingles, component_id, kept, digest, component) for every row of ``docs``.
 
     Documents whose shingle sets reach ``percent`` / 100 in Jaccard similarity are linked.
     ``component_id`` is the smallest doc_id reachable over links, and ``kept`` tells whether
-    that is the document itself; ``digest`` is the text's xxhash64. A NULL or empty text has 0 shingles and its own component;
-    a NULL doc_id never names a component that has another id. An empty table gives an empty
+    that is the document itself; ``digest`` is the text's xxhash64. ``component`` numbers
+    the components, also those that share a component_id because ids are NULL or repeated; it is
+    NULL without shingles. A NULL or empty text has 0 shingles and its own component; a NULL doc_id never names a component that has another id. An empty table gives an empty
     result. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -211,33 +212,37 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
         named = sets.select("high", "low", "node", "doc_id").join(linked, "node", "left")
         named = named.withColumn("component", F.coalesce("component", "node"))
         smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        named.join(smallest, "component").select("high", "low", "component_id").write.parquet(f"{work}/named")
+        named.join(smallest, "component").select("high", "low", "component", "component_id").write.parquet(f"{work}/named")
         for done in ("sets", "shared", "clusters", "links"):
             drop_dir(spark, f"{work}/{done}")
     named = spark.read.parquet(f"{work}/named")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (rows.join(named, ["high", "low"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept"), "digest"))
+                    F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept"), "digest", "component"))
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest doc_id.
 
-    Documents without words are in no group and stay. Of rows that share that doc_id, the one with
-    the smallest text digest stays. A group whose ids are all NULL keeps one row too.
+    Documents without words are in no group and all stay. Of a group's rows that share the smallest
+    doc_id, the one with the smallest text digest stays. A group whose ids are all NULL keeps
+    one row too. Different groups keep a row each, whether or not their ids differ.
     """
     groups = near_duplicates(docs, words, percent)
-    first = (groups.withColumn("empty", F.col("n_shingles") == 0)
-             .where(F.col("kept") | F.col("component_id").isNull())
-             .groupBy("component_id", "empty").agg(F.min("digest").alias("digest")))
-    own = docs.withColumn("_digest", F.xxhash64(F.col("text").cast("string")))
-    chosen = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("_digest") == F.col("digest"))
-    first = first.select("component_id", "digest")
-    return own.join(first, chosen, "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
+    first = (groups.where("component is not null").groupBy("component")
+             .agg(F.min_by(F.struct("doc_id", "digest"), order).alias("first")).select("first.*", F.lit(False).alias("_empty")))
+    empty = groups.where("component is null").select("doc_id", "digest", F.lit(True).alias("_empty")).distinct()
+    chosen = first.unionByName(empty).select(F.col("doc_id").alias("_chosen"), F.col("digest").alias("_digest"), "_empty")
+    own = docs.withColumn("_own", F.xxhash64(F.col("text").cast("string")))
+    # Copies of a chosen row are dropped; rows without words count one by one.
+    copy = F.when(F.col("_empty"), F.monotonically_increasing_id()).otherwise(-1)
+    return (own.join(chosen, F.col("doc_id").cast("long").eqNullSafe(F.col("_chosen")) & (F.col("_own") == F.col("_digest")))
+            .withColumn("_copy", copy).dropDuplicates(["_chosen", "_digest", "_copy"]).select(*docs.columns))
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate group of every document on shingles of four words."""
     groups = near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"), words=4)
-    return groups.drop("digest")
+    return groups.drop("digest", "component")
