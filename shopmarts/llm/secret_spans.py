@@ -1,19 +1,22 @@
 """Credentials in texts: fixed patterns, and a conditional random field for what they miss.
 
 Three patterns find assignments to names like ``password``, access keys and long hexadecimal
-strings. The field tags the tokens of words with digits as begin, inside or outside of a secret,
-from their shape, the words before and after, and features of the whole text; Viterbi gives the
-best tags. Tokens of words without digits are outside by definition, so a text is decoded run by
-run of words with digits, which gives the same tags as decoding it at once.
+strings. The field tags all tokens as begin, inside or outside of a secret, from their shape, the
+words before and after, and features of the whole text; Viterbi gives the best tags. A secret
+holds no white space, so each word is a chain of its own. Most words are outside whatever stands
+around them, apart from names like ``password``; this is decided once for all their places.
 
-The field learns from what the patterns find in a bounded sample of such runs, without seeing
+The field learns from what the patterns find in a bounded sample of words, without seeing
 which pattern matched.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "learned")
 
-# Runs of tokens that the field is fitted on; more are never brought to the driver.
+# Words that the field is fitted on; more are never brought to the driver.
 SAMPLE = 2000
 EPOCHS = 8
 RATE = 0.5
@@ -35,9 +38,12 @@ SHRINK = 1e-4
 SURE = 0.8
 
 TAGS = ("outside", "begin", "inside")
-TOKEN = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
+# Words remembered as outside of secrets, in each task.
+REMEMBERED = 200_000
+
+TOKEN = re.compile(r"[A-Za-z0-9]+|[^\s\x00-\x7F]+|[^\sA-Za-z0-9]")
 WORD = re.compile(r"\S+")
-DIGITS = re.compile(r"[0-9]+")
+DIGITS = re.compile(r"[0-9]")
 NAMING = re.compile(r"(?i)pass|pwd|secret|token|key|auth|bearer|credential|private|signature")
 SURROUNDINGS = ("named ", "name ", "ends ", "next ", "before ", "after ", "glued ", "code ", "long ")
 PLACEHOLDER = "[secret]"
@@ -63,57 +69,58 @@ def written(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-def digit_runs(text: str) -> Iterator[tuple[int, int]]:
-    """Stretches of neighbouring words that have a digit."""
-    start = end = -1
-    for match in DIGITS.finditer(text):
-        first = match.start()
-        if first < end:
-            continue
-        while first > max(end, 0) and not text[first - 1].isspace():
-            first -= 1
-        last = WORD.match(text, first).end()
-        if start >= 0 and not text[end:first].isspace():
-            yield start, end
-            start = -1
-        start, end = first if start < 0 else start, last
-    if start >= 0:
-        yield start, end
-
-
-def _shape(token: str) -> list[str]:
-    if not token.isalnum() or not token.isascii():
-        return ["mark", f"mark {token}"]
-    lower, upper, digit = (any(map(f, token)) for f in (str.islower, str.isupper, str.isdigit))
-    kind = "a" * lower + "A" * upper + "9" * digit
-    size = min(len(token).bit_length(), 7)
-    turns = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:]))
-    return [f"kind {kind}", f"size {size}", f"kind {kind} size {size}", f"turns {min(turns, 5)}",
-            f"variety {min(len(set(token)) // 4, 5)}"]
-
-
-def run_features(text: str, start: int, end: int, whole: list[str]) -> tuple[list[tuple[int, int]], list[list[str]]]:
-    """Places and features of the tokens of text[start:end]."""
-    before = text[max(0, start - 60):start].split()[-2:]
-    after = text[end:end + 40].split()[:1]
-    around = [f"named {bool(NAMING.search(' '.join(before)))}", f"ends {before[-1][-1] if before else ''}",
-              f"next {after[0][:1].isupper() if after else ''}"]
-    places = [m.span() for m in TOKEN.finditer(text, start, end)]
-    shapes = [_shape(text[a:b]) for a, b in places]
-    features = []
-    for i, (a, b) in enumerate(places):
-        own = ["", *shapes[i], *around, *whole]
-        own += [f"before {x}" for x in (shapes[i - 1][:2] if i else ["first"])]
-        own += [f"after {x}" for x in (shapes[i + 1][:2] if i + 1 < len(places) else ["last"])]
-        own.append(f"glued {a > start and not text[a - 1].isspace()} {b < end and not text[b].isspace()}")
-        own.append(f"name {any(NAMING.search(text[c:d]) for c, d in places[max(0, i - 4):i])}")
+Shape = tuple
+
+
+def _shape(token: str) -> Shape:
+    """What the field sees of a token by itself."""
+    if not token.isascii():
+        return ("wide",)
+    if not token.isalnum():
+        return (token,)
+    kind = "a" * (token != token.upper()) + "A" * (token != token.lower()) + "9" * (not token.isalpha())
+    turns = 0 if len(kind) == 1 else min(sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:])), 5)
+    return kind, min(len(token).bit_length(), 7), turns, min(len(set(token)) // 4, 5)
+
+
+@lru_cache(maxsize=4096)
+def _shape_features(shape: Shape) -> list[str]:
+    if len(shape) == 1:
+        return ["mark", f"mark {shape[0]}"]
+    kind, size, turns, variety = shape
+    return [f"kind {kind}", f"size {size}", f"kind {kind} size {size}", f"turns {turns}", f"variety {variety}"]
+
+
+def read_word(word: str) -> tuple[list[tuple[int, int]], tuple[Shape, ...], tuple[bool, ...]]:
+    """Places and shapes of the word's tokens, and which of them name a secret."""
+    places = [m.span() for m in TOKEN.finditer(word)]
+    named = NAMING.search(word) is not None
+    return (places, tuple([_shape(word[a:b]) for a, b in places]),
+            tuple([named and NAMING.search(word, a, b) is not None for a, b in places]))
+
+
+def surroundings(before: list[str], after: list[str]) -> tuple[str, ...]:
+    """Features of up to two words before a word and one after it."""
+    return (f"named {any(map(NAMING.search, before))}", f"ends {before[-1][-1] if before else ''}",
+            f"next {after[0][:1].isupper() if after else ''}")
+
+
+def token_features(shapes: tuple[Shape, ...], naming: tuple[bool, ...], around: tuple[str, ...]) -> list[list[str]]:
+    """Features of a word's tokens; ``around`` has those that all of them share."""
+    features, last = [], len(shapes) - 1
+    shown = [_shape_features(shape) for shape in shapes]
+    for i, own in enumerate(shown):
+        own = ["", *own, *around]
+        own += [f"before {x}" for x in (shown[i - 1][:2] if i else ["first"])]
+        own += [f"after {x}" for x in (shown[i + 1][:2] if i < last else ["last"])]
+        own += [f"glued {i > 0} {i < last}", f"name {any(naming[max(0, i - 4):i])}"]
         features.append(own)
-    return places, features
+    return features
 
 
-def text_features(text: str) -> list[str]:
+def text_features(text: str) -> tuple[str, ...]:
     """What the whole text looks like."""
-    return [f"code {'{' in text and ';' in text}", f"long {min(len(text).bit_length() // 3, 5)}"]
+    return f"code {'{' in text and ';' in text}", f"long {min(len(text).bit_length() // 3, 5)}"
 
 
 class SecretField:
@@ -122,9 +129,11 @@ class SecretField:
     def __init__(self):
         self.number: dict[str, int] = {}
         self.weights = np.zeros((0, 3))
-        # From tag to tag; a run starts after an outside token, and inside only follows a secret.
+        # From tag to tag; a word starts after an outside token, and inside only follows a secret.
         self.steps = np.zeros((3, 3))
         self.allowed = np.where([[False, False, True], [False] * 3, [False] * 3], -np.inf, 0.0)
+        self.dull: set[str] = set()
+        self.decided: dict[tuple, list[tuple[int, int]]] = {}
 
     def scores(self, features: list[list[str]]) -> np.ndarray:
         get = self.number.get
@@ -146,21 +155,21 @@ class SecretField:
         forward, backward, total = self._passes(scores)
         return np.exp(forward + backward - total)
 
-    def fit(self, runs: list[tuple[list[list[str]], list[int]]]) -> SecretField:
-        """Maximise the likelihood of the tags by adaptive gradient steps, run by run.
+    def fit(self, words: list[tuple[list[list[str]], list[int]]]) -> SecretField:
+        """Maximise the likelihood of the tags by adaptive gradient steps, word by word.
 
-        Every other pass hides a token's surroundings, so that secrets without a telling name
-        before them are known by their shape too.
+        Every other pass hides the surroundings of words with digits, so that secrets without a
+        telling name before them are known by their shape too. Letters alone have no telling shape.
         """
-        for features, _ in runs:
+        for features, _ in words:
             for own in features:
                 for f in own:
                     self.number.setdefault(f, len(self.number))
         self.weights = np.zeros((len(self.number), 3))
         past, past_steps = np.ones_like(self.weights), np.ones((3, 3))
         for epoch in range(EPOCHS):
-            for features, tags in runs:
-                if epoch % 2 == 0:
+            for features, tags in words:
+                if epoch % 2 == 0 and any(f.startswith("kind ") and "9" in f for own in features for f in own):
                     features = [[f for f in own if not f.startswith(SURROUNDINGS)] for own in features]
                 scores = self.scores(features)
                 forward, backward, total = self._passes(scores)
@@ -194,29 +203,72 @@ class SecretField:
             tags.append(int(row[tags[-1]]))
         return tags[::-1]
 
+    def most_from_around(self) -> np.ndarray:
+        """The most that any surroundings without a telling name add to a tag over outside."""
+        most = np.zeros(3)
+        for group in ("ends ", "next ", "code ", "long "):
+            own = self.weights[[n for f, n in self.number.items() if f.startswith(group)]]
+            most += (own - own[:, :1]).max(axis=0, initial=0)
+        return most
+
+    def telling(self, words: set[str]) -> set[str]:
+        """Those of the words that name secrets, or that can be one without a name before them."""
+        if len(self.dull) > REMEMBERED:
+            self.dull.clear()
+        found = set()
+        for word in words - self.dull:
+            if not NAMING.search(word):
+                shapes = tuple(map(_shape, TOKEN.findall(word)))
+                if not self.secrets(shapes, (False,) * len(shapes), None):
+                    self.dull.add(word)
+                    continue
+            found.add(word)
+        return found
+
+    def secrets(self, shapes: tuple[Shape, ...], naming: tuple[bool, ...], around: tuple[str, ...] | None) -> list[tuple[int, int]]:
+        """First token and end of each secret in a word. Without ``around``, those that the word
+        could have in the surroundings that speak most for one, short of a telling name."""
+        key = shapes, naming, around
+        if key in self.decided:
+            return self.decided[key]
+        scores = self.scores(token_features(shapes, naming, ("named False",) if around is None else around))
+        if around is None:
+            scores = scores + self.most_from_around()
+        tags, found = self.decode(scores), []
+        if any(tags):
+            sure = (self.chances(scores)[:, 0] < 1 - SURE) | (around is None)
+            for i in [i for i, tag in enumerate(tags) if tag == 1]:
+                j = i + 1
+                while j < len(tags) and tags[j] == 2:
+                    j += 1
+                if sure[i:j].all():
+                    found.append((i, j))
+        if len(shapes) <= 50:
+            if len(self.decided) > REMEMBERED // 4:
+                self.decided.clear()
+            self.decided[key] = found
+        return found
+
     def spans(self, text: str, known: list[Span]) -> list[Span]:
         """Secrets of the field that touch none of the ``known`` spans."""
-        found, whole = [], None
-        for start, end in digit_runs(text):
-            if not len(self.weights):
-                break
-            whole = whole or text_features(text)
-            places, features = run_features(text, start, end, whole)
-            scores = self.scores(features)
-            tags = self.decode(scores)
-            if not any(tags):
-                continue
-            sure = self.chances(scores)[:, 0] < 1 - SURE
-            i = 0
-            while i < len(tags):
-                j = i + 1
-                if tags[i]:
-                    while j < len(tags) and tags[j] == 2:
-                        j += 1
-                    a, b = places[i][0], places[j - 1][1]
-                    if sure[i:j].all() and not any(s < b and a < e for _, s, e in known):
+        words = text.split()
+        telling = self.telling(set(words)) if len(self.weights) else set()
+        if not telling:
+            return []
+        chosen = set()
+        for i, word in enumerate(words):
+            if word in telling:
+                chosen.update((i, i + 1, i + 2) if NAMING.search(word) else (i,))
+        found, starts, whole = [], None, text_features(text)
+        for i in sorted(chosen):
+            if i < len(words):
+                places, shapes, naming = read_word(words[i])
+                around = surroundings(words[max(0, i - 2):i], words[i + 1:i + 2])
+                for first, end in self.secrets(shapes, naming, around + whole):
+                    starts = starts or [m.start() for m in WORD.finditer(text)]
+                    a, b = starts[i] + places[first][0], starts[i] + places[end - 1][1]
+                    if not any(s < b and a < e for _, s, e in known):
                         found.append(("learned", a, b))
-                i = j
         return found
 
 
@@ -229,42 +281,56 @@ def _tagged(places: list[tuple[int, int]], spans: list[Span]) -> list[int]:
     return tags
 
 
+def _plain_words(words: list[str], start: int) -> set[int]:
+    """Numbers of some words from ``start`` on: the first, and the next with a digit and after a name."""
+    found = {start}
+    near = range(start, min(start + 200, len(words)))
+    found.update([i for i in near if DIGITS.search(words[i])][:1])
+    found.update([i + 1 for i in near if NAMING.search(words[i]) and i + 1 < len(words)][:1])
+    return found
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs with digits as (text around, place of the run, patterns' spans), as training rows."""
+    """Words as training rows: all that hold a pattern's span, and a few others of each text."""
+    names = ["word", "before", "after", "spans", "whole"]
     for batch in batches:
         rows = []
         for value in batch.column(0):
             text = value.as_py() or ""
-            runs = list(digit_runs(text))
-            spans = pattern_spans(text, value=1) if runs else []
-            whole = " ".join(text_features(text)) if runs else ""
-            for start, end in runs:
-                if end - start <= 2000:
-                    a = max(0, start - 60)
-                    own = [(k, s - a, e - a) for k, s, e in spans if s < end and e > start]
-                    rows.append((text[a:end + 40], start - a, end - a, written(own), whole))
-        columns = list(zip(*rows)) or [[]] * 5
-        yield pa.RecordBatch.from_arrays([
-            pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int32()),
-            pa.array(columns[3], pa.string()), pa.array(columns[4], pa.string())], names=["text", "start", "end", "spans", "whole"])
+            words = text.split()
+            if not words:
+                continue
+            own: dict[int, list[Span]] = {i: [] for i in _plain_words(words, crc32(text[:500].encode("utf-8", "replace")) % len(words))}
+            spans = pattern_spans(text, value=1)
+            starts = [m.start() for m in WORD.finditer(text)] if spans else []
+            for kind, start, end in spans:
+                i = bisect_right(starts, start) - 1
+                own.setdefault(i, []).append((kind, start - starts[i], end - starts[i]))
+            whole = " ".join(text_features(text))
+            rows += [(words[i], " ".join(words[max(0, i - 2):i]), " ".join(words[i + 1:i + 2]), written(known), whole)
+                     for i, known in own.items() if len(words[i]) <= 2000]
+        columns = list(zip(*rows)) or [[]] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=names)
 
 
 def learn_secrets(docs: DataFrame, sample: int = SAMPLE) -> SecretField:
-    """Fit the field on at most ``sample`` runs of words with digits, half of them with a secret
-    if there are as many. The runs are those with the smallest hashes, so reruns agree."""
+    """Fit the field on at most ``sample`` words, half of them with a secret if there are as many.
+    The words are those with the smallest hashes, so reruns agree."""
     found = (docs.select(F.col("text").cast("string"))
-             .mapInArrow(_examples, "text string, start int, end int, spans string, whole string"))
-    order = F.xxhash64("text", "start")
+             .mapInArrow(_examples, "word string, before string, after string, spans string, whole string"))
+    order = F.xxhash64("word", "before", "after")
     rows = []
     for kind in (F.col("spans") != "", F.col("spans") == ""):
-        rows += found.where(kind).orderBy(order, "text", "start").limit(sample // 2).collect()
-    runs = []
-    for text, start, end, spans, whole in rows:
-        places, features = run_features(text, start, end, [f"{a} {b}" for a, b in zip(*[iter(whole.split())] * 2)])
+        rows += found.where(kind).orderBy(order, *found.columns).limit(sample // 2).collect()
+    examples = []
+    for word, before, after, spans, whole in rows:
+        whole = tuple(f"{a} {b}" for a, b in zip(*[iter(whole.split())] * 2))
+        places, shapes, naming = read_word(word)
+        features = token_features(shapes, naming, surroundings(before.split(), after.split()) + whole)
         known = [(k, int(s), int(e)) for k, s, e in (x.split(":") for x in spans.split(",") if x)]
-        runs.append((features, _tagged(places, known)))
-    np.random.default_rng(3).shuffle(runs)
-    return SecretField().fit(runs)
+        examples.append((features, _tagged(places, known)))
+    np.random.default_rng(3).shuffle(examples)
+    return SecretField().fit(examples)
 
 
 def find_secrets(docs: DataFrame, field: SecretField, columns: list[str] | None = None) -> DataFrame:
