@@ -28,11 +28,20 @@ SILENT = frozenset("script style noscript template title select option textarea
 FRAME = frozenset("nav footer aside form menu".split())
 BODY = frozenset("html body main article".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form menu menubar dialog alert".split())
-# Starts of class and id words that mark page furniture, and words that count only whole.
-FURNITURE = re.compile(
-    r"(?:nav|menu|foot|sidebar|side-bar|advert|sponsor|promo|banner|cookie|consent|gdpr|notice|newsletter|"
-    r"subscri|signup|social|share|sharing|related|recommend|breadcrumb|paginat|pager|widget|popup|modal|"
-    r"comment|repl(?:y|ies)|disqus|respond|masthead|copyright|toolbar|login)|(?:ads?|header|aside|form)(?![a-z])")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words of class and id names: those of advertisements, those of other page furniture, and those
+# that only say where or how it stands. A name counts if it has no other words.
+ADVERTS = frozenset("ad ads advert adverts advertisement advertisements advertising adsense sponsor sponsors sponsored".split())
+FURNITURE = frozenset(
+    "nav navbar navigation menu menus submenu footer foot sidebar promo promos promotion banner banners cookie cookies consent gdpr notice "
+    "newsletter subscribe subscription signup share sharing sharebar social related recommended recommendations "
+    "breadcrumb breadcrumbs pagination paginator pager widget widgets popup modal comment comments reply replies disqus "
+    "respond masthead copyright toolbar login header aside form".split())
+PLACING = frozenset(
+    "site page main global top bottom left right side upper lower primary secondary mobile desktop sticky fixed my js the "
+    "wrapper wrap container inner outer box bar block area section panel list item items group row column col content "
+    "body text link links button buttons icon icons media post posts article articles stories form thread unit slot "
+    "overlay dialog message".split())
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 CLOSED_BY_BLOCK = frozenset(("p",))
 ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
@@ -42,6 +51,8 @@ PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption"
 
 # Weights of the classifier; a positive sum speaks for content.
 FURNITURE_COST = -40
+# For names inside an article: about what long prose gains there, so that its surroundings decide.
+NAMED_COST = -24
 ARTICLE_GAIN = 12
 PROSE_GAIN = 3
 LINKED_COST = -8
@@ -50,6 +61,16 @@ LONGEST_GAIN = 8
 SMOOTH = 6
 
 
+def _named(names: str) -> int:
+    """The cost of an element with these class or id names."""
+    cost = 0
+    for name in re.sub(r"([a-z])([A-Z])", r"\1-\2", names).lower().split():
+        words = {word for word in re.split(r"[^a-z]+", name) if word}
+        if words <= ADVERTS | FURNITURE | PLACING:
+            cost = min(cost, FURNITURE_COST if words & ADVERTS else NAMED_COST if words & FURNITURE else 0)
+    return cost
+
+
 class _Element:
     __slots__ = ("tag", "parent", "depth", "score", "inside", "silent", "link")
 
@@ -60,18 +81,19 @@ class _Element:
         self.silent = bool(parent and parent.silent) or tag in SILENT
         self.link = bool(parent and parent.link) or tag == "a"
         self.score = parent.score if parent else 0
+        named = 0
         furniture = tag in FRAME or tag == "header" and not self.inside
         for name, value in attributes:
             value = value or ""
-            if name in ("class", "id") and tag not in BODY:
-                furniture |= any(FURNITURE.match(word) for word in re.split(r"[\s_]+", value.lower()))
-                furniture |= any(FURNITURE.match(word) for word in re.split(r"[^a-z]+", value.lower()) if word)
+            if name == "class" and tag not in BODY or name == "id" and tag not in BODY | HEADINGS:
+                named = min(named, _named(value))
             elif name == "role":
                 furniture |= value.lower() in ROLES
             elif name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and HIDDEN.search(value):
                 furniture = True
-        if furniture:
-            self.score = FURNITURE_COST
+        if furniture or named and not self.inside:
+            named = FURNITURE_COST
+        self.score = min(self.score, named)
 
 
 class _Page(HTMLParser):
