@@ -7,8 +7,8 @@ out; lower orders count the different contexts of a letter, as Kneser and Ney pr
 
 The trigrams' keys lie in one sorted array with a row of log probabilities, one per language. A
 text gets the language with the lowest cross-entropy per letter. A text is rejected if it fits
-its best language worse than every labelled training document of that language does, and worse
-than letters drawn at random from the whole alphabet.
+its best language much worse than labelled training documents of that language and about its
+length do. The limit lies some spreads above their median, so single odd documents don't move it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from shopmarts.session import fresh_dir
 
@@ -30,6 +30,13 @@ SYMBOLS = 128
 UNKNOWN = "und"
 # Letters beyond which more text makes a score no surer.
 SURE = 40
+# A limit is the median plus so many times the distance from there to the 90th percentile, and at
+# least so many nats: in a uniform corpus, clean texts of another kind would fall outside else.
+SPREADS = 4
+LEAST_MARGIN = 1.5
+# Documents that a limit needs, and the standard error of a one-letter text, in nats, without them.
+LEAST_DOCUMENTS = 50
+LETTER_ERROR = 8
 
 
 @lru_cache(maxsize=1)
@@ -166,23 +173,24 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, columns: list[str] | None = None) -> DataFrame:
-    """``docs`` (or some of its columns) with lang_pred, score and cross_entropy.
+    """``docs`` (or some of its columns) with lang_pred, score, cross_entropy and _letters.
 
     ``lang_pred`` is ``und`` for a NULL text, one without letters, and without any language
     learned; then score is 0 and cross_entropy NULL. ``score`` is the language's share of the
     likelihood per letter, counted for up to ``SURE`` letters. Columns that already have one of
     the new names are replaced.
     """
-    new = ["lang_pred", "score", "cross_entropy"]
+    new = ["lang_pred", "score", "cross_entropy", "_letters"]
     kept = [c for c in (columns if columns is not None else docs.columns) if c not in new]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            names, scores, fits = [], [], []
+            names, scores, fits, sizes = [], [], [], []
             for text in batch.column(batch.num_columns - 1):
                 nats, size = model.cross_entropy(text.as_py())
+                sizes.append(size)
                 if size:
                     best = int(np.argmin(nats))
                     names.append(model.languages[best])
@@ -193,27 +201,39 @@ def identify_languages(docs: DataFrame, model: LanguageModel, columns: list[str]
                     scores.append(0.0)
                     fits.append(None)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(fits, pa.float64())],
+                [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(fits, pa.float64()),
+                 pa.array(sizes, pa.int64())],
                 names=[*batch.schema.names[:-1], *new])
     schema = StructType([docs.schema[c] for c in kept] + [
-        StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("cross_entropy", DoubleType())])
+        StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("cross_entropy", DoubleType()),
+        StructField("_letters", LongType())])
     return docs.select(*kept, F.col("text").cast("string").alias("_text")).mapInArrow(run, schema)
 
 
 def with_rejections(identified: DataFrame) -> DataFrame:
     """Adds ``rejected`` to identified documents that have ``lang`` and ``held_out``.
 
-    The limit of a language is the worst cross-entropy among training documents that carry it and
-    were given it, but at least that of random letters. Documents above their language's limit, and those without one, are rejected.
+    A language has a limit for each length, in powers of two, from the training documents that carry it
+    and were given it. Lengths with few of them take the limit of the whole language, or a
+    higher one if the error of a text of that length is greater. Languages with few documents reject only what
+    is worse than random letters too. Documents above their limit, and those without one, are rejected.
     """
+    identified = identified.withColumn("_length", F.length(F.bin("_letters")))
     right = ~F.col("held_out") & (F.col("lang") == F.col("lang_pred"))
-    limits = {lang: worst for lang, worst in
-              identified.where(right).groupBy("lang_pred").agg(F.max("cross_entropy")).collect()}
+    found = (identified.where(right).rollup("lang_pred", "_length")
+             .agg(F.count("*"), F.percentile_approx("cross_entropy", [0.5, 0.9], 1000)).where("lang_pred is not null").collect())
+    own = {(lang, length): (middle, max(SPREADS * (high - middle), LEAST_MARGIN))
+           for lang, length, count, (middle, high) in found if length is None or count >= LEAST_DOCUMENTS}
+    few = {lang for lang, length, count, _ in found if length is None and count < LEAST_DOCUMENTS}
     limit = F.lit(None).cast("double")
-    chance = float(np.log(SYMBOLS))
-    for lang, worst in limits.items():
-        limit = F.when(F.col("lang_pred") == lang, F.lit(max(worst, chance))).otherwise(limit)
-    return identified.withColumn("rejected", ~F.coalesce(F.col("cross_entropy") <= limit, F.lit(False)).cast(BooleanType()))
+    for lang in sorted(lang for lang, length in own if length is None):
+        least = float(np.log(SYMBOLS)) if lang in few else 0.0
+        middle, margin = own[lang, None]
+        limits = [sum(own.get((lang, n), (middle, max(margin, LETTER_ERROR / 2 ** ((n - 1) / 2))))) for n in range(1, 64)]
+        limits = F.array(*[F.lit(float(max(x, least))) for x in limits])
+        limit = F.when(F.col("lang_pred") == lang, F.get(limits, F.col("_length") - 1)).otherwise(limit)
+    rejected = ~F.coalesce(F.col("cross_entropy") <= limit, F.lit(False)).cast(BooleanType())
+    return identified.withColumn("rejected", rejected).drop("_length")
 
 
 def label_languages(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
