@@ -250,7 +250,7 @@ class SecretField:
         return found
 
     def spans(self, text: str, known: list[Span]) -> list[Span]:
-        """Secrets of the field that touch none of the ``known`` spans."""
+        """Secrets of the field that lie in none of the ``known`` spans; they may overlap them."""
         words = text.split()
         telling = self.telling(set(words)) if len(self.weights) else set()
         if not telling:
@@ -267,7 +267,7 @@ class SecretField:
                 for first, end in self.secrets(shapes, naming, around + whole):
                     starts = starts or [m.start() for m in WORD.finditer(text)]
                     a, b = starts[i] + places[first][0], starts[i] + places[end - 1][1]
-                    if not any(s < b and a < e for _, s, e in known):
+                    if not any(s <= a and b <= e for _, s, e in known):
                         found.append(("learned", a, b))
         return found
 
