@@ -7,12 +7,13 @@ These are the entry points a scheduler calls; the logic lives in ``shopmarts.pla
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.plans import activity, approx, checks, customers, inventory, payments, sales
+from shopmarts.plans import activity, approx, checks, customers, inventory, payments, profile, recommend, repurchase, sales
 from shopmarts.plans.cleaning import write_clean_sources
 from shopmarts.plans.models import build_models
 from shopmarts.plans.pipeline import build_marts as build
@@ -23,6 +24,11 @@ from shopmarts.plans.views import publish_views as publish_sql_views
 from shopmarts.session import fresh_dir
 from shopmarts.settings import DEFAULT_RUN, RunParams
 from shopmarts.sources import OPERATIONAL_TABLES, SOURCE_TABLES, read_sources
+from shopmarts.sources.tables import SCHEMAS
+
+# The last quarter of the bundled exports is what recommendations and scores look ahead to.
+RECENT_QUARTER = dt.date(2025, 10, 1)
+SCORE_DATE = dt.date(2025, 10, 2)
 
 
 def models(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_RUN):
@@ -182,6 +188,11 @@ def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per column of all raw tables: missing, blank, distinct and frequent values, range."""
+    return profile.profile_tables(spark, read_sources(spark, source_dir, list(SCHEMAS)))
+
+
 # ---------------------------------------------------------------- simple reports
 
 def preview_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -290,6 +301,24 @@ def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_identity_groups(read_sources(spark, source_dir, ["customers"])["customers"])
 
 
+def product_recommendations(spark: SparkSession, source_dir: str, before: dt.date = RECENT_QUARTER) -> DataFrame:
+    """Ten products for each customer, learned from completed purchases dated earlier than ``before``."""
+    return recommend.recommend_products(models(spark, source_dir).int_order_items_enriched, before)
+
+
+def repurchase_scores(spark: SparkSession, source_dir: str, at: dt.date = SCORE_DATE,
+                      model_path: str | None = None) -> DataFrame:
+    """Each customer's chance of a completed order in the 90 days from ``at`` on.
+
+    Trains and stores a model first, unless ``model_path`` names one that is stored already."""
+    orders = read_sources(spark, source_dir, ["shop_orders"])["shop_orders"]
+    activities = _activities(spark, source_dir)
+    if model_path is None:
+        model_path = fresh_dir(spark, "repurchase-model")
+        repurchase.train_repurchase_model(orders, activities, at, model_path)
+    return repurchase.score_repurchase(orders, activities, at, model_path)
+
+
 # ---------------------------------------------------------------- payments
 
 def _payments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -354,6 +383,15 @@ def product_view_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
         _activities(spark, source_dir), models(spark, source_dir).int_order_items_enriched)
 
 
+def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_sources(spark, source_dir, ["shop_orders", "order_items"])
+    return activity.abandoned_carts(_activities(spark, source_dir), s["shop_orders"], s["order_items"])
+
+
+def search_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.search_terms(_activities(spark, source_dir))
+
+
 # ---------------------------------------------------------------- inventory
 
 def _current_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -383,6 +421,12 @@ def snapshot_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.snapshot_inventory(s["inventory"], s["inventory_changes"])
 
 
+def inventory_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_sources(spark, source_dir, ["inventory", "inventory_changes"])
+    return inventory.inventory_turnover(s["inventory"], s["inventory_changes"],
+                                        models(spark, source_dir).int_order_items_enriched)
+
+
 # ---------------------------------------------------------------- approximate and samples
 
 def approx_daily_unique_visitors(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmarts.operators.sessions import mark_gap_sessions
@@ -121,6 +121,58 @@ def product_view_conversion(acts: DataFrame, enriched: DataFrame) -> DataFrame:
         .cast("double").alias("units_per_100_views"))
 
 
+def abandoned_carts(activities: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Products that a user put in the cart and neither removed nor ordered since.
+
+    Both sides are reduced to their latest time per user and product before they meet, so
+    repeated activities, orders and lines add nothing to the join."""
+    added, removed = (F.col("activity_type") == t for t in ("add_to_cart", "remove_from_cart"))
+    product = F.regexp_extract("page_url", r"\A/products/([0-9]+)(\?|\z)", 1).try_cast("long")
+    carts = (activities.where(added | removed)
+             .select("user_id", product.alias("product_id"), "activity_type", "activity_timestamp")
+             .where("user_id is not null and product_id is not null").groupBy("user_id", "product_id")
+             .agg(F.max(F.when(added, F.col("activity_timestamp"))).alias("added_at"), F.count_if(added).alias("times_added"),
+                  F.max(F.when(removed, F.col("activity_timestamp"))).alias("removed_at"))
+             .where("added_at is not null and (removed_at is null or removed_at <= added_at)"))
+    placed = (orders.where("customer_id is not null and order_timestamp is not null")
+              .groupBy("order_id", F.col("customer_id").alias("user_id")).agg(F.max("order_timestamp").alias("ordered_at")))
+    ordered = (items.select("order_id", "product_id").distinct().join(placed, "order_id")
+               .groupBy("user_id", "product_id").agg(F.max("ordered_at").alias("ordered_at")))
+    return (carts.join(ordered, ["user_id", "product_id"], "left")
+            .where("ordered_at is null or ordered_at < added_at")
+            .select("user_id", "product_id", "added_at", "times_added"))
+
+
+def search_term(url: Column) -> Column:
+    """The decoded and normalized value of q in a search address; NULL if there is none, if it is
+    empty, or if its escapes are malformed or not UTF-8."""
+    raw = F.regexp_extract(url, r"(?s)\A/search\?(?:[^#]*?&)?q=([^&?#]*)", 1)
+    # Each part behind a percent sign starts with the two digits of its byte; the rest is text.
+    parts = F.split(F.translate(raw, "+", " "), "%")
+    digits = F.transform(parts, lambda part, i: F.when(i == 0, F.hex(part)).otherwise(
+        F.concat(F.substring(part, 1, 2), F.hex(F.substring(part, 3, 2**31 - 1)))))
+    text = F.try_validate_utf8(F.unhex(F.array_join(digits, "")).cast("string"))
+    plain = F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
+    return F.when(~raw.rlike("%(?![0-9A-Fa-f]{2})") & (plain != ""), plain)
+
+
+def search_terms(activities: DataFrame) -> DataFrame:
+    """Per search term: searches, users, sessions, and the sessions that went on to fill the cart."""
+    searches = (activities.where((F.col("activity_type") == "search") & F.col("page_url").startswith("/search?"))
+                .select(search_term(F.col("page_url")).alias("term"), "user_id", "session_id", "activity_timestamp")
+                .where("term is not null"))
+    totals = searches.groupBy("term").agg(F.count("*").alias("searches"), F.count_distinct("user_id").alias("users"))
+    first = (searches.where("session_id is not null").groupBy("term", "session_id")
+             .agg(F.min("activity_timestamp").alias("searched_at")))
+    filled = (activities.where("activity_type = 'add_to_cart' and session_id is not null")
+              .groupBy("session_id").agg(F.max("activity_timestamp").alias("filled_at")))
+    sessions = (first.join(filled, "session_id", "left").groupBy("term")
+                .agg(F.count("*").alias("sessions"), F.count_if(F.col("filled_at") >= F.col("searched_at")).alias("cart_sessions")))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("sessions", "cart_sessions")]
+    return (totals.join(sessions, "term", "left").select("term", "searches", "users", *counts)
+            .withColumn("cart_rate", F.when(F.col("sessions") > 0, F.col("cart_sessions") / F.col("sessions"))))
+
+
 # Reference SQL (DuckDB) stating what each report returns, over the raw tables as views.
 SESSIONIZE_ACTIVITIES_SQL = """
 SELECT session_id, min(user_id) AS user_id, min(activity_timestamp) AS started_at,
@@ -209,3 +261,21 @@ FROM views v FULL OUTER JOIN units u ON v.product_id = u.product_id AND v.month
 
 
 PRODUCT_VIEW_CONVERSION_SQL = _product_view_sql()
+
+ABANDONED_CARTS_SQL = """
+WITH cart AS (
+  SELECT user_id, TRY_CAST(regexp_extract(page_url, '^/products/([0-9]+)($|\\?)', 1) AS BIGINT) AS product_id,
+         activity_type, activity_timestamp
+  FROM user_activities WHERE activity_type IN ('add_to_cart', 'remove_from_cart')
+    AND regexp_matches(page_url, '^/products/[0-9]+($|\\?)')
+), held AS (
+  SELECT user_id, product_id, max(activity_timestamp) FILTER (WHERE activity_type = 'add_to_cart') AS added_at,
+         count(*) FILTER (WHERE activity_type = 'add_to_cart') AS times_added,
+         max(activity_timestamp) FILTER (WHERE activity_type = 'remove_from_cart') AS removed_at
+  FROM cart WHERE product_id IS NOT NULL GROUP BY ALL
+)
+SELECT user_id, product_id, added_at, times_added FROM held
+WHERE times_added > 0 AND (removed_at IS NULL OR removed_at <= added_at) AND NOT EXISTS (
+  SELECT 1 FROM shop_orders o JOIN order_items i USING (order_id)
+  WHERE o.customer_id = held.user_id AND i.product_id = held.product_id AND o.order_timestamp >= held.added_at)
+"""

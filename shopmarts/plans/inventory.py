@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmarts.operators.changes import apply_changes, version_history
@@ -65,6 +65,54 @@ def snapshot_inventory(inventory: DataFrame, changes: DataFrame) -> DataFrame:
         "inventory_id", "version_seq", *cols, "valid_from", "valid_to", "is_current")
 
 
+def monthly_stock(inventory: DataFrame, changes: DataFrame, months: DataFrame) -> DataFrame:
+    """(product_id, month, mean_stock): mean units at the end of the day, over all days of the month.
+
+    A stock row keeps its last state of a day until the next day on which it changes; these
+    stretches are cut at the ends of months and weighted by their days, so no row per day is
+    needed. A deleted row and days before a row exists count as 0. Commit times must ascend with
+    the change sequence. ``months`` holds first days of months.
+    """
+    span = months.agg(F.min("month"), F.add_months(F.max("month"), 1)).first()
+    if span[0] is None:
+        return months.select(F.lit(None).cast("long").alias("product_id"), "month", F.lit(None).cast("double").alias("mean_stock"))
+    begin, end = F.lit(span[0]), F.lit(span[1])
+    state = F.struct("op", "product_id", "quantity_available")
+    before = inventory.select("inventory_id", F.lit("0001-01-01").cast("date").alias("day"), F.struct(
+        F.lit("B").alias("op"), "product_id", "quantity_available").alias("state"))
+    daily = (changes.where("commit_ts is not null").groupBy("inventory_id", F.to_date("commit_ts").alias("day"))
+             .agg(F.max_by(state, "change_seq").alias("state")))
+    # One row per stock row and day on which it changed: the window is bounded by the calendar.
+    later = F.lead("day").over(Window.partitionBy("inventory_id").orderBy("day"))
+    held = (before.unionByName(daily).withColumn("until", F.least(F.coalesce(later, end), end))
+            .withColumn("since", F.greatest("day", begin)).where("since < until and state.op != 'D'"))
+    month = F.explode(F.sequence(F.trunc("since", "month"), F.trunc(F.date_sub("until", 1), "month"),
+                                 F.make_ym_interval(months=F.lit(1))))
+    days = F.datediff(F.least("until", F.add_months("month", 1)), F.greatest("since", "month"))
+    return (held.select(F.col("state.product_id").alias("product_id"), F.coalesce("state.quantity_available", F.lit(0)).alias("units"),
+                        "since", "until", month.alias("month"))
+            .where("product_id is not null")
+            .groupBy("product_id", "month").agg(F.sum(F.col("units").cast("long") * days).alias("unit_days"))
+            .join(months, "month", "left_semi")
+            .select("product_id", "month", (F.col("unit_days") / F.datediff(F.add_months("month", 1), F.col("month")))
+                    .alias("mean_stock")))
+
+
+def inventory_turnover(inventory: DataFrame, changes: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per product and month with any completed sale: units sold, mean stock and their ratio.
+
+    Unsold stock shows with 0 units; the ratio is NULL where there is no stock to relate to."""
+    sold = (enriched.where((F.col("order_status") == "completed") & F.col("order_month").isNotNull())
+            .groupBy("product_id", F.col("order_month").alias("month"))
+            .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units")))
+    stock = monthly_stock(inventory, changes, sold.select("month").distinct())
+    return (sold.where("product_id is not null").join(stock, ["product_id", "month"], "full")
+            .select("product_id", "month", F.coalesce("units", F.lit(0)).cast("long").alias("units"),
+                    F.coalesce("mean_stock", F.lit(0.0)).alias("mean_stock"))
+            .where("units != 0 or mean_stock != 0")
+            .withColumn("turnover", F.when(F.col("mean_stock") > 0, F.col("units") / F.col("mean_stock"))))
+
+
 # Reference SQL (DuckDB) stating what each report returns, over the raw tables as views.
 CURRENT_INVENTORY_CTE_SQL = """
 WITH ev AS (
@@ -136,3 +184,35 @@ WHERE coalesce(f.free_units, 0) / d.daily_demand < 14
 
 
 STOCKOUT_RISK_SQL = _stockout_sql()
+
+
+def _turnover_sql() -> str:
+    """Every stock row's state on every single day."""
+    from shopmarts.plans.models import MODELS_CTE_SQL
+    return MODELS_CTE_SQL + """, sold AS (
+  SELECT product_id, order_month AS month, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units FROM int_order_items_enriched
+  WHERE order_status = 'completed' AND order_month IS NOT NULL GROUP BY ALL
+), months AS (SELECT DISTINCT month FROM sold
+), days AS (
+  SELECT month, CAST(unnest(generate_series(CAST(month AS TIMESTAMP), month + INTERVAL 1 MONTH - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM months
+), ev AS (
+  SELECT inventory_id, -1 AS seq, 'B' AS op, product_id, quantity_available, TIMESTAMP '0001-01-01 00:00:00' AS commit_ts FROM inventory
+  UNION ALL
+  SELECT inventory_id, change_seq, op, product_id, quantity_available, commit_ts FROM inventory_changes
+), states AS (
+  SELECT month, day, inventory_id, arg_max({'op': op, 'product_id': product_id, 'n': coalesce(quantity_available, 0)}, seq) AS s
+  FROM days JOIN ev ON ev.commit_ts < day + INTERVAL 1 DAY GROUP BY ALL
+), stock AS (
+  SELECT s.product_id AS product_id, month, CAST(sum(s.n) AS DOUBLE) / datediff('day', month, month + INTERVAL 1 MONTH) AS mean_stock
+  FROM states WHERE s.op <> 'D' AND s.product_id IS NOT NULL GROUP BY ALL
+), both_ AS (
+  SELECT product_id, month, coalesce(units, 0) AS units, coalesce(mean_stock, 0) AS mean_stock
+  FROM (SELECT * FROM sold WHERE product_id IS NOT NULL) FULL JOIN stock USING (product_id, month)
+)
+SELECT product_id, month, units, mean_stock, CASE WHEN mean_stock > 0 THEN units / mean_stock END AS turnover
+FROM both_ WHERE units <> 0 OR mean_stock <> 0
+"""
+
+
+INVENTORY_TURNOVER_SQL = _turnover_sql()

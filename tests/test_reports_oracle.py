@@ -4,7 +4,7 @@ and on the copy with NULLs, repeated rows and repeated keys."""
 import pytest
 
 from shopmarts import jobs
-from shopmarts.plans import activity, checks, customers, inventory, models, payments, sales
+from shopmarts.plans import activity, checks, customers, inventory, models, payments, profile, sales
 from tests.oracle import assert_same, data_dir
 
 CASES = {
@@ -57,6 +57,9 @@ CASES = {
     "inventory_position": inventory.INVENTORY_POSITION_SQL,
     "warehouse_summary": inventory.WAREHOUSE_SUMMARY_SQL,
     "stockout_risk": inventory.STOCKOUT_RISK_SQL,
+    "inventory_turnover": inventory.INVENTORY_TURNOVER_SQL,
+    "profile_sources": profile.PROFILE_SOURCES_SQL,
+    "abandoned_carts": activity.ABANDONED_CARTS_SQL,
     "snapshot_inventory": inventory.SNAPSHOT_INVENTORY_SQL,
 }
 
