@@ -29,14 +29,16 @@ FRAME = frozenset("nav footer aside form menu".split())
 BODY = frozenset("html body main article".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form menu menubar dialog alert".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Words of class and id names: those of advertisements, those of other page furniture, and those
-# that only say where or how it stands. A name counts if it has no other words.
+# Words of class and id names: those of advertisements, of readers' comments and notices, of other
+# page furniture, and those that only say where or how it stands. A name counts if it has no other words.
 ADVERTS = frozenset("ad ads advert adverts advertisement advertisements advertising adsense sponsor sponsors sponsored".split())
+NOTICES = frozenset("comment comments reply replies disqus respond cookie cookies consent gdpr notice notices newsletter "
+                    "subscribe subscription signup".split())
 FURNITURE = frozenset(
-    "nav navbar navigation menu menus submenu footer foot sidebar promo promos promotion banner banners cookie cookies consent gdpr notice "
-    "newsletter subscribe subscription signup share sharing sharebar social related recommended recommendations "
-    "breadcrumb breadcrumbs pagination paginator pager widget widgets popup modal comment comments reply replies disqus "
-    "respond masthead copyright toolbar login header aside form".split())
+    "nav navbar navigation menu menus submenu footer foot sidebar promo promos promotion banner banners "
+    "share sharing sharebar social related recommended recommendations "
+    "breadcrumb breadcrumbs pagination paginator pager widget widgets popup modal "
+    "masthead copyright toolbar login header aside form".split())
 PLACING = frozenset(
     "site page main global top bottom left right side upper lower primary secondary mobile desktop sticky fixed my js the "
     "wrapper wrap container inner outer box bar block area section panel list item items group row column col content "
@@ -52,7 +54,7 @@ PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption"
 # Weights of the classifier; a positive sum speaks for content.
 FURNITURE_COST = -40
 # For names inside an article: about what long prose gains there, so that its surroundings decide.
-NAMED_COST = -24
+NAMED_COST = -26
 ARTICLE_GAIN = 12
 PROSE_GAIN = 3
 LINKED_COST = -8
@@ -66,8 +68,8 @@ def _named(names: str) -> int:
     cost = 0
     for name in re.sub(r"([a-z])([A-Z])", r"\1-\2", names).lower().split():
         words = {word for word in re.split(r"[^a-z]+", name) if word}
-        if words <= ADVERTS | FURNITURE | PLACING:
-            cost = min(cost, FURNITURE_COST if words & ADVERTS else NAMED_COST if words & FURNITURE else 0)
+        if words <= ADVERTS | NOTICES | FURNITURE | PLACING:
+            cost = min(cost, FURNITURE_COST if words & (ADVERTS | NOTICES) else NAMED_COST if words & FURNITURE else 0)
     return cost
 
 
@@ -159,7 +161,7 @@ class _Page(HTMLParser):
 
 
 def _score(text: str, linked: int, element: _Element) -> int:
-    score = element.score + min(LONGEST_GAIN, len(text) // 25) - 2
+    score = element.score + min(LONGEST_GAIN, len(text) // 25)
     if element.tag in PROSE:
         score += PROSE_GAIN
     if element.inside:

@@ -26,6 +26,7 @@ from shopmarts.session import drop_dir, fresh_dir, short_shuffles
 LONGEST = 4
 SHARDS = 4
 PLACES = 24  # the table of frequent phrases has 2**24 places of one byte
+PARTS = 64  # in which a language's phrases are ranked first
 UNKNOWN = "und"
 NEVER = 255
 _SLICE = 4 << 20
@@ -229,8 +230,13 @@ def collocations(docs: DataFrame, threshold: int = 30, most: int = 2000, covered
     ``frequent_phrases`` and ``score_phrases`` state how rows count and what the numbers are.
     """
     scored = score_phrases(frequent_phrases(docs, threshold, shards), covered_percent)
-    order = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
-    return (scored.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
+    order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
+    # A language may hold most phrases: its parts name their best first, each in a task of its own.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    scored = (scored.withColumn("part", part).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
+              .where(F.col("rank") <= most))
+    best = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    return (scored.withColumn("rank", best.cast("long")).where(F.col("rank") <= most)
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
