@@ -204,8 +204,8 @@ def _turnover_sql() -> str:
   SELECT month, day, inventory_id, arg_max({'op': op, 'product_id': product_id, 'n': coalesce(quantity_available, 0)}, seq) AS s
   FROM days JOIN ev ON ev.commit_ts < day + INTERVAL 1 DAY GROUP BY ALL
 ), stock AS (
-  SELECT s.product_id AS product_id, month, CAST(sum(s.n) AS DOUBLE) / datediff('day', month, month + INTERVAL 1 MONTH) AS mean_stock
-  FROM states WHERE s.op <> 'D' AND s.product_id IS NOT NULL GROUP BY ALL
+  SELECT s.product_id AS product_id, month, CAST(sum(s.n) AS DOUBLE) / max(datediff('day', month, month + INTERVAL 1 MONTH)) AS mean_stock
+  FROM states WHERE s.op <> 'D' AND s.product_id IS NOT NULL GROUP BY s.product_id, month
 ), both_ AS (
   SELECT product_id, month, coalesce(units, 0) AS units, coalesce(mean_stock, 0) AS mean_stock
   FROM (SELECT * FROM sold WHERE product_id IS NOT NULL) FULL JOIN stock USING (product_id, month)
