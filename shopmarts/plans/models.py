@@ -28,10 +28,11 @@ class Models:
     """
 
     def __init__(self, sources: dict[str, DataFrame], params: RunParams = DEFAULT_RUN,
-                 fct_override: DataFrame | None = None):
+                 fct_override: DataFrame | None = None, lines: DataFrame | None = None):
         self._sources = sources
         self._params = params
         self._fct_override = fct_override
+        self._lines = lines
 
     @cached_property
     def stg_customers(self) -> DataFrame:
@@ -55,6 +56,8 @@ class Models:
 
     @cached_property
     def int_order_items_enriched(self) -> DataFrame:
+        if self._lines is not None:
+            return self._lines
         return enrich.int_order_items_enriched(self.stg_order_items, self.stg_orders, self.stg_products)
 
     @cached_property
@@ -79,13 +82,14 @@ class Models:
 
 
 def build_models(sources: dict[str, DataFrame], params: RunParams = DEFAULT_RUN,
-                 fct_override: DataFrame | None = None) -> Models:
+                 fct_override: DataFrame | None = None, lines: DataFrame | None = None) -> Models:
     """The models over the four raw sources (composed lazily, on first use).
 
     ``fct_override`` lets a caller feed the daily summary from a stored fact instead of
-    recomputing it (the build reads back the fact it has just written).
+    recomputing it (the build reads back the fact it has just written), and ``lines`` does
+    the same for the enriched lines that two marts are rolled up from.
     """
-    return Models(sources, params, fct_override)
+    return Models(sources, params, fct_override, lines)
 
 
 # Reference SQL (DuckDB dialect) stating what each model returns, over the raw tables

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shopmarts.plans.checks import declared_checks
 from shopmarts.plans.models import build_models
 from shopmarts.plans.publish import write_monthly, write_sorted
+from shopmarts.session import drop_dir, fresh_dir
 from shopmarts.settings import DEFAULT_RUN, RunParams
 from shopmarts.sources import SOURCE_TABLES
 from shopmarts.sources.tables import nothing_stored
@@ -109,6 +110,8 @@ def read_failures(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], "column_name string")
 
 
+# What the roll-ups of lines by product and by order read.
+LINE_COLUMNS = ["order_id", "product_id", "order_status", "quantity", "line_total", "line_cost", "line_profit"]
 MART_LAYOUT = {
     "dim_customers": ("sorted", ["customer_id"]),
     "dim_products": ("sorted", ["product_id"]),
@@ -133,12 +136,18 @@ def build_marts(spark: SparkSession, sources: dict[str, DataFrame], target: str,
     """
     source_gate(spark, sources)
     models = build_models(sources, params)
+    lines = fresh_dir(spark, "enriched-lines")  # joined once, for both marts that need them
     run_concurrently([
         lambda: write_sorted(models.dim_customers, f"{target}/dim_customers", ["customer_id"]),
-        lambda: write_sorted(models.dim_products, f"{target}/dim_products", ["product_id"]),
-        lambda: write_monthly(models.fct_orders, f"{target}/fct_orders", "order_date",
+        lambda: models.int_order_items_enriched.select(LINE_COLUMNS).write.parquet(lines),
+    ])
+    from_lines = build_models(sources, params, lines=spark.read.parquet(lines))
+    run_concurrently([
+        lambda: write_sorted(from_lines.dim_products, f"{target}/dim_products", ["product_id"]),
+        lambda: write_monthly(from_lines.fct_orders, f"{target}/fct_orders", "order_date",
                               ["customer_id", "order_date", "order_id"]),
     ])
+    drop_dir(spark, lines)
     stored_fct = read_mart(spark, target, "fct_orders")
     daily = build_models(sources, params, fct_override=stored_fct).daily_sales_summary
     write_monthly(daily, f"{target}/daily_sales_summary", "sales_date", ["sales_date"])

@@ -9,9 +9,10 @@ committed and the target is never half-loaded.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,17 +22,32 @@ ID_SUFFIX = "_id"
 
 
 def files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
-    """The files below ``path`` by their header line; files without any line are left out."""
-    files = spark.read.text(path).inputFiles()
-    with ThreadPoolExecutor(16) as pool:
-        lines = list(pool.map(lambda file: spark.read.text(file).head(1), files))
+    """The files below ``path`` by their header line; files without any line are left out.
+
+    One job reads all headers. Each file is a task of its own, which ends after its first rows."""
+    settings = {"spark.sql.files.maxPartitionBytes": str(2**40), "spark.sql.files.openCostInBytes": str(2**40)}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        lines = (spark.read.text(path).select(F.input_file_name().alias("file"), "value")
+                 .mapInArrow(_first_row, "file string, value string").collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     groups: dict[str, list[str]] = {}
-    for file, line in zip(files, lines):
-        if line:
-            groups.setdefault(line[0].value, []).append(file)
+    for file, header in sorted(lines):
+        groups.setdefault(header, []).append(file)
     return groups
 
 
+def _first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            yield batch.slice(0, 1)
+            return
+
+
 def read_csv(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
     """Typed rows of ``table`` from header CSV files, each read by its own header."""
     groups = files_by_header(spark, path)

@@ -1,6 +1,7 @@
 """Results after a change of the data, a stop in between, or a change of file layout."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -11,7 +12,7 @@ from shopmarts.plans.cleaning import normalize_customers, split_table
 from shopmarts.plans.incremental import refresh_months
 from shopmarts.plans.pipeline import run_checks
 from shopmarts.sources import read_sources
-from shopmarts.sources.csv import read_csv
+from shopmarts.sources.csv import files_by_header, read_csv
 from shopmarts.sources.files import storage_size_report
 
 
@@ -89,3 +90,22 @@ def test_refresh_adds_and_drops_orders_without_a_date(spark, data_root, folder):
     assert undated_facts(orders, dt.date(2025, 10, 1)) == []
     assert [r.order_id for r in undated_facts(orders.unionByName(undated), dt.date(2025, 12, 1))] == [-5]
     assert undated_facts(orders, dt.date(2025, 12, 1)) == []
+
+
+def test_headers_of_many_files_are_read_in_one_job(spark, folder):
+    """Files with columns in different orders, an empty file and one in a folder with a blank."""
+    folder = f"{folder}/many files"
+    os.makedirs(folder)
+    for i in range(12):
+        header, row = ("product_id,order_id", f"{100 + i},{i}") if i % 3 else ("order_id,product_id", f"{i},{100 + i}")
+        rest = ",order_item_id,quantity,unit_price,discount_percent"
+        with open(f"{folder}/{i}.csv", "w") as out:
+            out.write(f"{header}{rest}\n{row},{i},1,2.50,0\n" if i else "")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("headers", "")
+    groups = files_by_header(spark, folder)
+    assert len(tracker.getJobIdsForGroup("headers")) <= 2  # one lists the files
+    spark.sparkContext.setJobGroup("rest", "")
+    assert sorted(map(len, groups.values())) == [3, 8]
+    got = read_csv(spark, folder, "order_items").select("order_id", "product_id").collect()
+    assert sorted(map(tuple, got)) == [(i, 100 + i) for i in range(1, 12)]
