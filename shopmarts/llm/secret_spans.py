@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shopmarts.session import drop_dir, fresh_dir
+
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
@@ -31,6 +33,7 @@ KINDS = ("assign", "access", "hex", "learned")
 
 # Words that the field is fitted on; more are never brought to the driver.
 SAMPLE = 2000
+LONGEST_LEARNED = 2000  # characters of a word that the field may be fitted on
 EPOCHS = 8
 RATE = 0.5
 SHRINK = 1e-4
@@ -300,7 +303,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = text.split()
             if not words:
                 continue
-            own: dict[int, list[Span]] = {i: [] for i in _plain_words(words, crc32(text[:500].encode("utf-8", "replace")) % len(words))}
+            own: dict[int, list[Span]] = {i: [] for i in _plain_words(words, crc32(text.encode("utf-8", "replace")) % len(words))}
             spans = pattern_spans(text, value=1)
             starts = [m.start() for m in WORD.finditer(text)] if spans else []
             for kind, start, end in spans:
@@ -308,20 +311,29 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own.setdefault(i, []).append((kind, start - starts[i], end - starts[i]))
             whole = " ".join(text_features(text))
             rows += [(words[i], " ".join(words[max(0, i - 2):i]), " ".join(words[i + 1:i + 2]), written(known), whole)
-                     for i, known in own.items() if len(words[i]) <= 2000]
+                     for i, known in own.items() if len(words[i]) <= LONGEST_LEARNED]
         columns = list(zip(*rows)) or [[]] * len(names)
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=names)
 
 
 def learn_secrets(docs: DataFrame, sample: int = SAMPLE) -> SecretField:
     """Fit the field on at most ``sample`` words, half of them with a secret if there are as many.
-    The words are those with the smallest hashes, so reruns agree."""
-    found = (docs.select(F.col("text").cast("string"))
-             .mapInArrow(_examples, "word string, before string, after string, spans string, whole string"))
-    order = F.xxhash64("word", "before", "after")
-    rows = []
+
+    The words are those with the smallest hashes, so reruns agree; a word counts once with the same
+    neighbours. Words of more than ``LONGEST_LEARNED`` characters are found later, but not learned
+    from. The corpus is read once, and about twice the sample is looked at to choose it."""
+    spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "secret-words")
+    (docs.select(F.col("text").cast("string"))
+     .mapInArrow(_examples, "word string, before string, after string, spans string, whole string")
+     .withColumn("order", F.xxhash64("word", "before", "after")).write.parquet(path))
+    found, rows = spark.read.parquet(path), []
     for kind in (F.col("spans") != "", F.col("spans") == ""):
-        rows += found.where(kind).orderBy(order, *found.columns).limit(sample // 2).collect()
+        words = found.where(kind)
+        count = words.agg(F.approx_count_distinct("order")).first()[0]
+        limit = min(2**63 - 1, int(-2**63 + 2**64 * min(1.0, sample / max(count, 1))))
+        rows += (words.where(F.col("order") <= F.lit(limit)).groupBy("order").agg(F.min(F.struct(*found.columns[:-1])).alias("row"))
+                 .orderBy("order").limit(sample // 2).select("row.*").collect())
+    drop_dir(spark, path)
     examples = []
     for word, before, after, spans, whole in rows:
         whole = tuple(f"{a} {b}" for a, b in zip(*[iter(whole.split())] * 2))
