@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ def files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, lis
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     groups: dict[str, list[str]] = {}
     for file, header in sorted(lines):
-        groups.setdefault(header, []).append(file)
+        groups.setdefault(header, []).append(unquote(file))
     return groups
 
 
