@@ -24,7 +24,7 @@ from shopmarts.llm.words import ByteHashes, slices, utf8
 from shopmarts.session import drop_dir, fresh_dir, short_shuffles
 
 LONGEST = 4
-SHARDS = 4
+SHARDS = 2
 PLACES = 24  # the table of frequent phrases has 2**24 places of one byte
 PARTS = 64  # in which a language's phrases are ranked first
 UNKNOWN = "und"
