@@ -301,6 +301,11 @@ def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_identity_groups(read_sources(spark, source_dir, ["customers"])["customers"])
 
 
+def customer_base_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_sources(spark, source_dir, ["customers", "shop_orders"])
+    return customers.customer_base_changes(s["customers"], s["shop_orders"])
+
+
 def product_recommendations(spark: SparkSession, source_dir: str, before: dt.date = RECENT_QUARTER) -> DataFrame:
     """Ten products for each customer, learned from completed purchases dated earlier than ``before``."""
     return recommend.recommend_products(models(spark, source_dir).int_order_items_enriched, before)
@@ -347,6 +352,10 @@ def payment_settlement_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return payments.payment_settlement_lag(orders, _payments(spark, source_dir))
 
 
+def declined_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payments.declined_payments(_payments(spark, source_dir))
+
+
 # ---------------------------------------------------------------- site activity
 
 def _activities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -388,6 +397,11 @@ def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.abandoned_carts(_activities(spark, source_dir), s["shop_orders"], s["order_items"])
 
 
+def attribute_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = read_sources(spark, source_dir, ["shop_orders"])["shop_orders"]
+    return activity.attribute_orders(_activities(spark, source_dir), orders)
+
+
 def search_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.search_terms(_activities(spark, source_dir))
 
@@ -427,6 +441,11 @@ def inventory_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
                                         models(spark, source_dir).int_order_items_enriched)
 
 
+def allocate_open_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_sources(spark, source_dir, ["shop_orders", "order_items"])
+    return inventory.allocate_open_orders(s["shop_orders"], s["order_items"], _current_inventory(spark, source_dir))
+
+
 # ---------------------------------------------------------------- approximate and samples
 
 def approx_daily_unique_visitors(spark: SparkSession, source_dir: str) -> DataFrame:

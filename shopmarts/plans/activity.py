@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmarts.operators.ordered import with_last_marked
 from shopmarts.operators.sessions import mark_gap_sessions
 
 COMPLETED = "completed"
@@ -173,6 +174,35 @@ def search_terms(activities: DataFrame) -> DataFrame:
             .withColumn("cart_rate", F.when(F.col("sessions") > 0, F.col("cart_sessions") / F.col("sessions"))))
 
 
+def attribute_orders(activities: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each completed order with the customer's last site visit that began before or with it.
+
+    A visit is a user's recorded session; its entry page is the first page seen, without the query
+    string. Visits and orders are put in one time order per customer, split by month, and every
+    order takes the latest visit before it, so no pairs of visits and orders are formed."""
+    page = F.struct("activity_timestamp", "activity_id", F.substring_index("page_url", "?", 1).alias("page"))
+    visits = (activities.where(F.col("session_id").isNotNull()).groupBy("user_id", "session_id")
+              .agg(F.min("activity_timestamp").alias("at"), F.min(F.when(F.col("page_url").isNotNull(), page)).alias("entry"))
+              .groupBy(F.col("user_id").alias("customer_id"), "at")  # of visits that begin together, the first session id
+              .agg(F.min(F.struct("session_id", F.col("entry.page").alias("entry_page"))).alias("visit")))
+    amount = F.struct("order_timestamp", "customer_id", F.col("total_amount").isNull().alias("unknown"),
+                      (-F.col("total_amount")).alias("owed"))
+    bought = (orders.where((F.col("status") == "completed") & F.col("customer_id").isNotNull()
+                           & F.col("order_timestamp").isNotNull())
+              .groupBy("order_id").agg(F.min(amount).alias("o"))
+              .select("order_id", F.col("o.customer_id").alias("customer_id"), F.col("o.order_timestamp").alias("at"),
+                      (-F.col("o.owed")).cast("decimal(10,2)").alias("total_amount")))
+    events = visits.unionByName(bought, allowMissingColumns=True)
+    months = F.year("at") * 12 + F.month("at")
+    is_order = F.col("order_id").isNotNull()
+    found = with_last_marked(events, ["customer_id"], months, [F.col("at"), is_order, F.col("order_id")],
+                             F.col("visit").isNotNull(), F.struct("at", "visit"), "last")
+    return found.where(is_order).select(
+        "order_id", "customer_id", F.col("at").alias("order_timestamp"), "total_amount",
+        F.col("last.visit.session_id").alias("session_id"), F.col("last.at").alias("visit_start"),
+        F.col("last.visit.entry_page").alias("entry_page"))
+
+
 # Reference SQL (DuckDB) stating what each report returns, over the raw tables as views.
 SESSIONIZE_ACTIVITIES_SQL = """
 SELECT session_id, min(user_id) AS user_id, min(activity_timestamp) AS started_at,
@@ -279,3 +309,22 @@ WHERE times_added > 0 AND (removed_at IS NULL OR removed_at <= added_at) AND NOT
   SELECT 1 FROM shop_orders o JOIN order_items i USING (order_id)
   WHERE o.customer_id = held.user_id AND i.product_id = held.product_id AND o.order_timestamp >= held.added_at)
 """
+
+ATTRIBUTE_ORDERS_SQL = """
+WITH bought AS (
+  SELECT order_id, customer_id, order_timestamp, total_amount FROM shop_orders
+  WHERE status = 'completed' AND customer_id IS NOT NULL AND order_timestamp IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_timestamp, customer_id, total_amount DESC NULLS LAST) = 1
+), starts AS (
+  SELECT user_id, session_id, min(activity_timestamp) AS visit_start FROM user_activities
+  WHERE session_id IS NOT NULL GROUP BY ALL
+), entries AS (
+  SELECT user_id, session_id, split_part(page_url, '?', 1) AS entry_page FROM user_activities
+  WHERE session_id IS NOT NULL AND page_url IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, session_id ORDER BY activity_timestamp, activity_id) = 1
+)
+SELECT order_id, customer_id, order_timestamp, total_amount, s.session_id, visit_start, entry_page
+FROM bought b LEFT JOIN starts s ON s.user_id = b.customer_id AND s.visit_start <= b.order_timestamp
+LEFT JOIN entries e ON e.user_id = s.user_id AND e.session_id = s.session_id
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY visit_start DESC NULLS LAST, s.session_id) = 1
+"""

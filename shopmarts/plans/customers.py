@@ -160,6 +160,32 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
                     F.col("group_size").cast("long")))
 
 
+def customer_base_changes(customers: DataFrame, orders: DataFrame, active_days: int = DEFAULT_RUN.active_days) -> DataFrame:
+    """Per month: customers active on its last day, and how many were won, came back or lapsed.
+
+    A customer is active for ``active_days`` (at least 31) after an order. Of a customer's orders in one month only
+    the last can matter for later month ends, so the windows hold a row per customer and month."""
+    last = (orders.where(F.col("order_date").isNotNull()).join(customers, "customer_id", "left_semi")
+            .groupBy("customer_id", F.trunc("order_date", "month").alias("ordered"))
+            .agg(F.max("order_date").alias("order_date")))
+    # The latest month whose last day is still covered is the one before the first uncovered day's.
+    until = F.add_months(F.trunc(F.date_add("order_date", active_days + 1), "month"), -1)
+    month = F.explode(F.sequence("ordered", until, F.make_ym_interval(months=F.lit(1))))
+    active = last.select("customer_id", month.alias("month")).distinct()
+    mine = Window.partitionBy("customer_id").orderBy("month")
+    before, after = F.lag("month").over(mine), F.lead("month").over(mine)
+    following = F.add_months("month", 1)
+    steps = active.select("month", following.alias("following"), before.isNull().alias("new"),
+                          (before < F.add_months("month", -1)).alias("back"),
+                          (after.isNull() | (after > following)).alias("lapses"))
+    stay = steps.groupBy("month").agg(F.count("*").alias("active"), F.count_if("new").alias("new_customers"),
+                                      F.count_if("back").alias("returned"))
+    gone = steps.groupBy(F.col("following").alias("month")).agg(F.count_if("lapses").alias("lapsed"))
+    span = last.agg(F.min("ordered").alias("first"), F.max("ordered").alias("last")).where("first is not null")
+    months = span.select(F.explode(F.sequence("first", "last", F.make_ym_interval(months=F.lit(1)))).alias("month"))
+    return months.join(stay, "month", "left").join(gone, "month", "left").fillna(0)
+
+
 # Reference SQL (DuckDB) stating what each report returns, over the raw tables as views.
 CUSTOMER_COHORT_RETENTION_SQL = """
 WITH signups AS (
@@ -276,3 +302,23 @@ SELECT m.cohort_month, m.months_since_signup, z.cohort_size, m.revenue,
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) / z.cohort_size AS value_per_customer
 FROM monthly m JOIN sizes z USING (cohort_month)
 """
+
+CUSTOMER_BASE_CHANGES_SQL = """
+WITH o AS (
+  SELECT DISTINCT customer_id, order_date FROM shop_orders
+  WHERE order_date IS NOT NULL AND customer_id IN (SELECT customer_id FROM customers)
+), months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(order_date)), date_trunc('month', max(order_date)), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM o
+), firsts AS (SELECT customer_id, date_trunc('month', min(order_date)) AS first_month FROM o GROUP BY customer_id
+), state AS (
+  SELECT month, customer_id, first_month,
+         bool_or(order_date <= last_day(month) AND order_date >= last_day(month) - 90) AS now,
+         bool_or(order_date < month AND order_date >= month - 1 - 90) AS earlier
+  FROM months CROSS JOIN o JOIN firsts USING (customer_id) GROUP BY ALL
+)
+SELECT month, count(*) FILTER (WHERE now) AS active, count(*) FILTER (WHERE now AND first_month = month) AS new_customers,
+       count(*) FILTER (WHERE now AND NOT earlier AND first_month < month) AS returned,
+       count(*) FILTER (WHERE earlier AND NOT now) AS lapsed
+FROM state GROUP BY month
+"""

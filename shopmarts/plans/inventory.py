@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmarts.operators.changes import apply_changes, version_history
+from shopmarts.operators.ordered import with_last_marked, with_running
 
 STATE_COLUMNS = ["product_id", "warehouse_location", "quantity_available", "quantity_reserved",
                  "last_restocked_at", "updated_at"]
@@ -113,6 +114,57 @@ def inventory_turnover(inventory: DataFrame, changes: DataFrame, enriched: DataF
             .withColumn("turnover", F.when(F.col("mean_stock") > 0, F.col("units") / F.col("mean_stock"))))
 
 
+OPEN = ("processing", "pending")
+UNITS_A_BUCKET = 100_000
+
+
+def open_demand(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """(order_id, product_id, ordered_at, units) still to be shipped: orders that are open in all
+    their rows, with exact copies of a line counted once. Orders without a time come last."""
+    waiting = (orders.groupBy("order_id")
+               .agg(F.min("order_timestamp").alias("ordered_at"),
+                    F.bool_and(F.coalesce(F.col("status").isin(*OPEN), F.lit(False))).alias("open"))
+               .where("open").drop("open")
+               .withColumn("ordered_at", F.coalesce("ordered_at", F.lit("9999-12-31").cast("timestamp_ntz"))))
+    return (lines.where("product_id is not null and order_id is not null").join(waiting, "order_id").dropDuplicates(lines.columns)
+            .groupBy("order_id", "product_id", "ordered_at").agg(F.sum("quantity").cast("long").alias("units"))
+            .where("units > 0"))
+
+
+def allocate_open_orders(orders: DataFrame, lines: DataFrame, current: DataFrame) -> DataFrame:
+    """What each open order gets from which stock row, oldest order first; what no stock covers
+    has no inventory_id.
+
+    A product's demand and its stock are both laid out along one line of units. Every place where
+    an order or a stock row begins starts a stretch that one order takes from one stock row, so the
+    two are merged in order instead of being paired. The line is split into buckets of
+    ``UNITS_A_BUCKET`` units, which bounds what one task holds of a much-ordered product."""
+    free = F.coalesce("quantity_available", F.lit(0)).cast("long") - F.coalesce("quantity_reserved", F.lit(0))
+    stock = current.select("product_id", "inventory_id", "warehouse_location", free.alias("units")).where(
+        "product_id is not null and units > 0")
+    months = F.year("ordered_at") * 12 + F.month("ordered_at")
+    demand = with_running(open_demand(orders, lines), ["product_id"], months,
+                          [F.col("ordered_at"), F.col("order_id")], {"end": F.col("units")})
+    stock = with_running(stock, ["product_id"], F.floor(F.col("inventory_id") / UNITS_A_BUCKET), [F.col("inventory_id")],
+                         {"end": F.col("units")})
+    begin = (F.col("end") - F.col("units")).alias("at")
+    points = (demand.select("product_id", begin, F.struct("end", "order_id").alias("order"))
+              .unionByName(stock.select("product_id", begin, F.struct("end", "inventory_id", "warehouse_location").alias("stock")),
+                           allowMissingColumns=True)
+              .unionByName(stock.select("product_id", F.col("end").alias("at")), allowMissingColumns=True)
+              .groupBy("product_id", "at").agg(F.max("order").alias("order"), F.max("stock").alias("stock")))
+    for side in ("order", "stock"):  # ends ascend along the line, so the latest is the greatest
+        points = with_last_marked(points, ["product_id"], F.floor(F.col("at") / UNITS_A_BUCKET), [F.col("at")],
+                                  F.col(side).isNotNull(), F.col(side), f"this_{side}")
+    in_stock = F.col("this_stock.end") > F.col("at")
+    until = F.least("this_order.end", F.when(in_stock, F.col("this_stock.end")))
+    return points.where(F.col("this_order.end") > F.col("at")).select(
+        F.col("this_order.order_id").alias("order_id"), "product_id",
+        F.when(in_stock, F.col("this_stock.inventory_id")).alias("inventory_id"),
+        F.when(in_stock, F.col("this_stock.warehouse_location")).alias("warehouse_location"),
+        (until - F.col("at")).alias("units"))
+
+
 # Reference SQL (DuckDB) stating what each report returns, over the raw tables as views.
 CURRENT_INVENTORY_CTE_SQL = """
 WITH ev AS (
@@ -216,3 +268,26 @@ FROM both_ WHERE units <> 0 OR mean_stock <> 0
 
 
 INVENTORY_TURNOVER_SQL = _turnover_sql()
+
+ALLOCATE_OPEN_ORDERS_SQL = CURRENT_INVENTORY_CTE_SQL + """, waiting AS (
+  SELECT order_id, min(order_timestamp) AS ordered_at FROM shop_orders GROUP BY order_id
+  HAVING bool_and(coalesce(status IN ('processing', 'pending'), false))
+), wanted AS (
+  SELECT order_id, product_id, ordered_at, sum(coalesce(quantity, 0)) AS units
+  FROM (SELECT DISTINCT * FROM order_items) JOIN waiting USING (order_id)
+  WHERE product_id IS NOT NULL GROUP BY ALL HAVING sum(coalesce(quantity, 0)) > 0
+), demand AS (
+  SELECT *, sum(units) OVER (PARTITION BY product_id ORDER BY ordered_at NULLS LAST, order_id) AS until FROM wanted
+), stock AS (
+  SELECT *, sum(free) OVER (PARTITION BY product_id ORDER BY inventory_id) AS until
+  FROM (SELECT product_id, inventory_id, warehouse_location, coalesce(quantity_available, 0) - coalesce(quantity_reserved, 0) AS free
+        FROM current_inventory) WHERE free > 0 AND product_id IS NOT NULL
+), total AS (SELECT product_id, sum(free) AS free FROM stock GROUP BY product_id
+)
+SELECT order_id, d.product_id, inventory_id, warehouse_location,
+       CAST(least(d.until, s.until) - greatest(d.until - d.units, s.until - s.free) AS BIGINT) AS units
+FROM demand d JOIN stock s ON d.product_id = s.product_id AND d.until - d.units < s.until AND s.until - s.free < d.until
+UNION ALL
+SELECT order_id, d.product_id, NULL, NULL, CAST(least(d.units, d.until - coalesce(t.free, 0)) AS BIGINT)
+FROM demand d LEFT JOIN total t USING (product_id) WHERE d.until > coalesce(t.free, 0)
+"""

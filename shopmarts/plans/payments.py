@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COMPLETED = "completed"
@@ -61,6 +61,32 @@ def payment_failure_rate(payments: DataFrame) -> DataFrame:
                     (F.col("failed") / F.col("attempts")).cast("double").alias("failure_rate")))
 
 
+def decline_code(response: Column) -> Column:
+    """The string in field "code" of a processor's JSON answer, as stored.
+
+    NULL unless the text is one whole JSON object with a string there. The text is parsed as the
+    first of two elements of an array, so text that is cut short or goes on behind its object fails."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), response, F.lit(',"end of answer"]')))
+    code = F.try_variant_get(parsed, "$[0].code", "variant")
+    whole = F.try_variant_get(parsed, "$[1]", "string") == "end of answer"
+    return F.when(whole & (F.schema_of_variant(code) == "STRING"), F.try_variant_get(parsed, "$[0].code", "string"))
+
+
+def declined_payments(payments: DataFrame) -> DataFrame:
+    """Per decline code: failed payments, their amount and orders, and how many of these orders
+    have a completed payment later than their first decline with the code."""
+    declined = (payments.where(F.col("transaction_status") == "failed")
+                .groupBy(decline_code(F.col("processor_response")).alias("code"), "order_id")
+                .agg(F.count("*").alias("declines"), F.sum("transaction_amount").alias("amount"),
+                     F.min("transaction_timestamp").alias("first_decline")))
+    paid = (payments.where(F.col("transaction_status") == COMPLETED)
+            .groupBy("order_id").agg(F.max("transaction_timestamp").alias("last_paid")))
+    return (declined.join(paid, "order_id", "left").groupBy("code")
+            .agg(F.sum("declines").alias("declines"), F.sum("amount").cast("decimal(28,2)").alias("declined_amount"),
+                 F.count("*").alias("orders"), F.count_if(F.col("last_paid") > F.col("first_decline")).alias("recovered_orders"))
+            .withColumn("recovery_rate", F.col("recovered_orders") / F.col("orders")))
+
+
 # Reference SQL (DuckDB) stating what each report returns, over the raw tables as views.
 PAYMENT_RECONCILIATION_SQL = """
 WITH h AS (SELECT order_id, max(total_amount) AS order_amount FROM shop_orders GROUP BY order_id),
@@ -131,3 +157,24 @@ SELECT payment_method, CAST(date_trunc('month', settled) AS DATE) AS month, coun
        avg(lag) AS mean_lag_seconds, median(lag) AS median_lag_seconds, max(lag) AS max_lag_seconds
 FROM l GROUP BY ALL
 """
+
+DECLINED_PAYMENTS_SQL = """
+WITH failed AS (
+  SELECT order_id, transaction_amount, transaction_timestamp,
+         CASE WHEN json_valid(processor_response) AND json_type(processor_response) = 'OBJECT'
+                   AND json_type(processor_response, '$.code') = 'VARCHAR'
+              THEN json_extract_string(processor_response, '$.code') END AS code
+  FROM payment_transactions WHERE transaction_status = 'failed'
+), firsts AS (
+  SELECT code, order_id, min(transaction_timestamp) AS first_decline FROM failed GROUP BY ALL
+), recovered AS (
+  SELECT code, count(*) AS orders, count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM payment_transactions p WHERE p.order_id = f.order_id
+           AND p.transaction_status = 'completed' AND p.transaction_timestamp > f.first_decline)) AS recovered_orders
+  FROM firsts f GROUP BY code
+), sums AS (
+  SELECT code, count(*) AS declines, CAST(sum(transaction_amount) AS DECIMAL(28,2)) AS declined_amount FROM failed GROUP BY code
+)
+SELECT s.code, declines, declined_amount, orders, recovered_orders, recovered_orders / orders AS recovery_rate
+FROM sums s JOIN recovered r ON s.code IS NOT DISTINCT FROM r.code
+"""

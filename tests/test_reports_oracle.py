@@ -60,6 +60,10 @@ CASES = {
     "inventory_turnover": inventory.INVENTORY_TURNOVER_SQL,
     "profile_sources": profile.PROFILE_SOURCES_SQL,
     "abandoned_carts": activity.ABANDONED_CARTS_SQL,
+    "attribute_orders": activity.ATTRIBUTE_ORDERS_SQL,
+    "allocate_open_orders": inventory.ALLOCATE_OPEN_ORDERS_SQL,
+    "customer_base_changes": customers.CUSTOMER_BASE_CHANGES_SQL,
+    "declined_payments": payments.DECLINED_PAYMENTS_SQL,
     "snapshot_inventory": inventory.SNAPSHOT_INVENTORY_SQL,
 }
 
