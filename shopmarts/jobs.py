@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.plans import activity, approx, checks, customers, inventory, payments, profile, recommend, repurchase, sales
+from shopmarts.plans import activity, approx, checks, customers, forecast, inventory, payments, profile, recommend, repurchase, sales
 from shopmarts.plans.cleaning import write_clean_sources
 from shopmarts.plans.models import build_models
 from shopmarts.plans.pipeline import build_marts as build
@@ -29,6 +29,7 @@ from shopmarts.sources.tables import SCHEMAS
 # The last quarter of the bundled exports is what recommendations and scores look ahead to.
 RECENT_QUARTER = dt.date(2025, 10, 1)
 SCORE_DATE = dt.date(2025, 10, 2)
+FORECAST_DATE = dt.date(2025, 12, 1)
 
 
 def models(spark: SparkSession, source_dir: str, params: RunParams = DEFAULT_RUN):
@@ -269,6 +270,11 @@ def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.basket_pairs(models(spark, source_dir).int_order_items_enriched)
 
 
+def forecast_demand(spark: SparkSession, source_dir: str, at: dt.date = FORECAST_DATE) -> DataFrame:
+    """Units of each product expected to sell in the 30 days from ``at`` on."""
+    return forecast.forecast_demand(models(spark, source_dir).int_order_items_enriched, at)
+
+
 # ---------------------------------------------------------------- customers
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ can never revive a deleted key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmarts.operators.ordered import with_next
@@ -65,3 +65,30 @@ def version_history(base: DataFrame, changes: DataFrame, key: str, seq: str,
             .select(key, "version_seq", *columns, "valid_from",
                     F.col("next__event_time").alias("valid_to"),
                     F.col("next_version_seq").isNull().alias("is_current")))
+
+
+def changed_keys(old: DataFrame, new: DataFrame, key: str, ignore: tuple[str, ...] = (), tolerance: float = 1e-9) -> DataFrame:
+    """(key_value, change, old_rows, new_rows) for each key whose rows differ between two builds.
+
+    All rows of a key are compared as a multiset, NULL equals NULL, and doubles may differ by the
+    relative ``tolerance``. ``change`` is 'insert', 'delete' or 'update'. Rows meet by all their other
+    values, and equal ones are paired in the order of their doubles, so a key with very many
+    rows is spread over tasks.
+    """
+    columns = [(n, t) for n, t in new.dtypes if n not in ignore]
+    exact = [n for n, t in columns if t not in ("double", "float")]
+    doubles = F.array(*[F.col(n).cast("double") for n, t in columns if n not in exact]).cast("array<double>").alias("_doubles")
+
+    def side(rows: DataFrame, is_new: bool) -> DataFrame:
+        return rows.select(*exact, doubles, F.lit(is_new).alias("_new"))
+    rows = side(old, False).unionByName(side(new, True)).repartition(*exact)
+    place = F.row_number().over(Window.partitionBy(*exact, "_new").orderBy("_doubles"))
+    a, b = F.max(F.when(~F.col("_new"), F.col("_doubles"))), F.max(F.when(F.col("_new"), F.col("_doubles")))
+    pairs = rows.withColumn("_place", place).groupBy(*exact, "_place").agg(a.alias("_a"), b.alias("_b"))
+    close = F.forall(F.arrays_zip("_a", "_b"), lambda x: x["_a"].eqNullSafe(x["_b"]) | F.coalesce(
+        F.abs(x["_a"] - x["_b"]) <= tolerance * F.greatest(F.abs(x["_a"]), F.abs(x["_b"])), F.lit(False)))
+    change = (F.when(F.col("old_rows") == 0, "insert").when(F.col("new_rows") == 0, "delete").otherwise("update"))
+    return (pairs.groupBy(F.col(key).alias("key_value"))
+            .agg(F.count("_a").alias("old_rows"), F.count("_b").alias("new_rows"),
+                 F.bool_and(F.coalesce(close, F.lit(False))).alias("same"))
+            .where("not same").select("key_value", change.alias("change"), "old_rows", "new_rows"))

@@ -2,8 +2,8 @@
 
 Both are inner equi-joins on single keys. Nothing is broadcast by hint: customers and
 products grow with the business, so the join strategy is left to adaptive execution,
-which broadcasts a side only after measuring it and splits skewed keys (one product is
-on a tenth of all lines).
+which broadcasts a side only after measuring it. One product may be on a tenth of all lines or
+more, so a product's lines are joined in several shares.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.functions import ratio_or_zero
+from shopmarts.operators.skew import spread_join
 
 
 def customer_segment(days_since_signup) -> F.Column:
@@ -53,7 +54,7 @@ def int_order_items_enriched(stg_order_items: DataFrame, stg_orders: DataFrame,
                             F.col("cost").alias("product_cost"))
     line_cost = (F.col("quantity") * F.col("product_cost")).cast("decimal(18,2)")
     return (
-        li.join(p, "product_id", "inner")
+        spread_join(li, p, "product_id", by="order_id")
         .join(o, "order_id", "inner")  # last, so that grouping lines by order needs no shuffle
         .select(
             "order_item_id", "order_id", "product_id", "quantity", "unit_price",

@@ -7,10 +7,13 @@ target, so a rerun leaves the same output.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmarts.functions import year_month
+from shopmarts.operators.changes import changed_keys
 
 
 def write_sorted(df: DataFrame, target: str, keys: list[str], compression: str = "zstd") -> None:
@@ -51,3 +54,26 @@ def read_monthly(spark: SparkSession, path: str, date_col: str, start=None, end=
     if end is not None:
         df = df.where((F.col("ym") <= end.year * 100 + end.month) & (F.col(date_col) <= F.lit(end)))
     return df
+
+
+MART_KEYS = {"dim_customers": "customer_id", "dim_products": "product_id", "fct_orders": "order_id"}
+
+
+def publish_mart_changes(old: dict[str, DataFrame], new: dict[str, DataFrame], target: str) -> DataFrame:
+    """(table_name, key_value, change, old_rows, new_rows) for all keys that differ between two
+    builds of the marts in ``MART_KEYS``, load times aside.
+
+    The list is stored at ``{target}/changes``, and the new rows of inserted and updated keys, with all
+    of a mart's columns, at ``{target}/{mart}``. A system that deletes the listed keys and
+    loads these rows holds the new build. A rerun replaces both."""
+    found = [changed_keys(old[name], new[name], key, ignore=("_loaded_at",)).select(
+        F.lit(name).alias("table_name"), F.col("key_value").cast("long"), "change", "old_rows", "new_rows")
+        for name, key in MART_KEYS.items()]
+    spark = found[0].sparkSession
+    reduce(DataFrame.unionByName, found).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{target}/changes")
+    changes = spark.read.parquet(f"{target}/changes")
+    for name, key in MART_KEYS.items():
+        load = changes.where((F.col("table_name") == name) & (F.col("change") != "delete")).select("key_value")
+        (new[name].join(load, new[name][key].eqNullSafe(load.key_value), "left_semi")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{target}/{name}"))
+    return changes
