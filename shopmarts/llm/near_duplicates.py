@@ -12,9 +12,9 @@ candidates are decided on their full sets.
   Postings held by one document join nothing, which leaves most documents without any.
 - Skip: a prefix posting with over ``LONG_LIST`` documents isn't joined with itself. Its
   documents are put into one cluster instead, whatever their matches.
-- Clusters of candidates are compared on full sets in blocks of at most ``BLOCK``
-  documents, two blocks to a task, so a large cluster is spread over many tasks. A task
-  returns a spanning tree of the links that it finds, not all pairs.
+- Clusters of candidates are compared on full sets in blocks of about ``BLOCK`` documents, so
+  a large cluster is spread over many tasks. Blocks that turn out to be near copies of
+  each other go on as one document. A task returns a spanning tree of its links, not all pairs.
 
 Documents without words have an empty set and are linked with nothing. Rows that repeat a
 doc_id are rows of their own, with the component that their text gives.
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmarts.llm.groups import by_key
@@ -122,23 +122,86 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
-def _compare(words: int, percent: int):
+def _compare(texts: DataFrame, words: int, percent: int, path: str) -> None:
+    """Store at ``path`` the links (a, b) among each group (cluster, left, right) of ``texts``; every b
+    is joined with its group's a and is no a itself."""
     def prepare(batch: pa.RecordBatch) -> list:
-        sets = shingle_sets(*utf8(batch.column("text")), words)
-        own = zip(batch.column("node").to_pylist(), batch.column("high").to_pylist(),
-                  batch.column("low").to_pylist(), sets)
-        # A repeated doc_id brings other rows' texts along; the fingerprint tells them apart.
-        return [(node, s) if (high, low) == _fingerprint(s) else None for node, high, low, s in own]
+        return list(zip(batch.column("node").to_pylist(), shingle_sets(*utf8(batch.column("text")), words)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, items in by_key(batches, ["cluster", "left", "right"], prepare):
-            items = list({x[0]: x for x in items if x}.values())
+            items = list(dict(items).items())  # rows that repeat an id and a text are one node
             links = spanning_links([s for _, s in items], percent)
             if links:
                 yield pa.RecordBatch.from_arrays([
                     pa.array([items[i][0] for i, _ in links], pa.int64()),
                     pa.array([items[j][0] for _, j in links], pa.int64())], names=["a", "b"])
-    return run
+    key = ["cluster", "left", "right"]
+    (texts.select(*key, "node", "text").repartition(*key).sortWithinPartitions(*key)
+     .mapInArrow(run, "a long, b long").write.parquet(path))
+
+
+def _in_one_block(seed: int) -> list[Column]:
+    block = F.pmod(F.xxhash64("node", F.lit(seed)), F.col("blocks")).cast("int")
+    return [block.alias("left"), block.alias("right")]
+
+
+def _blocks(count: Column) -> Column:
+    return F.ceil(count / F.lit(BLOCK)).cast("int")
+
+
+def _cluster_links(texts: DataFrame, clusters: DataFrame, work: str, words: int, percent: int) -> DataFrame:
+    """(a, b): links that join the documents of ``clusters`` (cluster, node) into the components of
+    the similarity; ``texts`` has (node, text) of all of them.
+
+    A cluster of one block is compared at once. In a larger one, each block is compared in itself
+    first. One document of each component found goes on to the next round, in new blocks, as long
+    as rounds at least halve a cluster. In the end only pairs that aren't both in
+    the cluster's largest component can still matter, so the documents outside it are compared with
+    all. A great many near copies of one text thus meet a few times, not all in pairs.
+    """
+    spark = clusters.sparkSession
+    sizes = clusters.groupBy("cluster").agg(_blocks(F.count("*")).alias("blocks"))
+    clusters.join(sizes, "cluster").write.parquet(f"{work}/round-0")
+    active, paths = spark.read.parquet(f"{work}/round-0"), [f"{work}/links-0"]
+    _compare(texts.join(active, "node").select("*", *_in_one_block(0)), words, percent, paths[0])
+    large = active.where("blocks > 1").drop("blocks")
+    if large.isEmpty():
+        return spark.read.parquet(*paths)
+    texts.join(large, "node").write.parquet(f"{work}/texts")
+    texts = spark.read.parquet(f"{work}/texts")
+
+    while True:
+        joined = spark.read.parquet(paths[-1]).select(F.col("b").alias("node"), F.lit(True).alias("joined"))
+        marked = active.where("blocks > 1").drop("blocks").join(joined, "node", "left")
+        left = F.count("*") - F.count("joined")
+        halved = marked.groupBy("cluster").agg(_blocks(left).alias("blocks"), (2 * left <= F.count("*")).alias("halved"))
+        (marked.where("joined is null").drop("joined").join(halved.where("halved").drop("halved"), "cluster")
+         .write.parquet(f"{work}/round-{len(paths)}"))
+        active = spark.read.parquet(f"{work}/round-{len(paths)}")
+        if active.isEmpty():
+            break
+        paths.append(f"{work}/links-{len(paths)}")
+        _compare(texts.join(active.drop("cluster"), "node").select("*", *_in_one_block(len(paths))), words, percent, paths[-1])
+
+    linked = linked_components(spark.read.parquet(*paths), "a", "b")
+    (large.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")).write.parquet(f"{work}/parts"))
+    parts = spark.read.parquet(f"{work}/parts")
+    largest = (parts.groupBy("cluster", "component").agg(F.count("*").alias("held")).groupBy("cluster")
+               .agg(F.max_by("component", F.struct("held", "component")).alias("largest"), F.max("held").alias("inside"),
+                    _blocks(F.sum("held") - F.max("held")).alias("outer"))
+               .where("outer > 0").withColumn("inner", _blocks(F.col("inside"))))
+    outside = F.col("component") != F.col("largest")
+    # Blocks from 0 to outer - 1 hold what is outside the largest component, and meet all others.
+    own = F.when(outside, F.pmod(F.xxhash64("node"), F.col("outer"))).otherwise(
+        F.col("outer") + F.pmod(F.xxhash64("node"), F.col("inner"))).cast("int")
+    others = F.sequence(F.lit(0), F.when(outside, F.col("outer") + F.col("inner")).otherwise(F.col("outer")) - 1)
+    meet = (parts.join(largest, "cluster").withColumn("own", own)
+            .withColumn("other", F.explode(F.array_except(others, F.array("own"))))
+            .select("node", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")))
+    paths.append(f"{work}/links-{len(paths)}")
+    _compare(texts.join(meet, "node"), words, percent, paths[-1])
+    return spark.read.parquet(*paths)
 
 
 def _candidates(sets: DataFrame, work: str, percent: int) -> DataFrame:
@@ -189,31 +252,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
                                       "postings array<long>").write.parquet(f"{work}/rows")
         rows = spark.read.parquet(f"{work}/rows")
         (rows.where("n_shingles > 0").groupBy("high", "low")
-         .agg(F.min_by(F.struct("node", "doc_id", "n_shingles", "postings"), F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first"))
+         .agg(F.min_by(F.struct("node", "doc_id", "digest", "n_shingles", "postings"), F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first"))
          .select("high", "low", "first.*").write.parquet(f"{work}/sets"))
         sets = spark.read.parquet(f"{work}/sets")
 
         clusters = linked_components(_candidates(sets, work, percent), "a", "b")
-        clusters.write.parquet(f"{work}/clusters")
+        clusters.select("node", F.col("component").alias("cluster")).write.parquet(f"{work}/clusters")
         clusters = spark.read.parquet(f"{work}/clusters")
-        blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
-        members = (clusters.join(blocks, "component").join(sets.drop("postings", "n_shingles"), "node")
-                   .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
-        other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-            F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array("block")))
-        pairs = (docs.join(members, docs.doc_id.eqNullSafe(members.doc_id)).drop("doc_id")
-                 .withColumn("other", F.explode(other))
-                 .select(F.col("component").alias("cluster"), F.least("block", "other").alias("left"),
-                         F.greatest("block", "other").alias("right"), "node", "high", "low", "text")
-                 .repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right"))
-        pairs.mapInArrow(_compare(words, percent), "a long, b long").write.parquet(f"{work}/links")
-
-        linked = linked_components(spark.read.parquet(f"{work}/links"), "a", "b")
+        members = clusters.join(sets, "node").select("node", F.col("doc_id").alias("own_id"), F.col("digest").alias("own_digest"))
+        texts = (digested.join(members, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("digest") == F.col("own_digest")))
+                 .select("node", "text"))
+        linked = linked_components(_cluster_links(texts, clusters, f"{work}/compared", words, percent), "a", "b")
         named = sets.select("high", "low", "node", "doc_id").join(linked, "node", "left")
         named = named.withColumn("component", F.coalesce("component", "node"))
         smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
         named.join(smallest, "component").select("high", "low", "component", "component_id").write.parquet(f"{work}/named")
-        for done in ("sets", "shared", "clusters", "links"):
+        for done in ("sets", "shared", "clusters", "compared"):
             drop_dir(spark, f"{work}/{done}")
     named = spark.read.parquet(f"{work}/named")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
