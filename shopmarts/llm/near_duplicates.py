@@ -184,10 +184,15 @@ def _cluster_links(texts: DataFrame, clusters: DataFrame, work: str, words: int,
         paths.append(f"{work}/links-{len(paths)}")
         _compare(texts.join(active.drop("cluster"), "node").select("*", *_in_one_block(len(paths))), words, percent, paths[-1])
 
-    linked = linked_components(spark.read.parquet(*paths), "a", "b")
-    (large.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")).write.parquet(f"{work}/parts"))
+    # A document's component is the one that went on for it, round after round.
+    parts = spark.read.parquet(f"{work}/round-0").withColumn("component", F.col("node"))
+    for path in paths:
+        links = spark.read.parquet(path)
+        parts = parts.join(links, F.col("component") == links.b, "left").withColumn("component", F.coalesce("a", "component")).drop("a", "b")
+    parts.write.parquet(f"{work}/parts")
     parts = spark.read.parquet(f"{work}/parts")
-    largest = (parts.groupBy("cluster", "component").agg(F.count("*").alias("held")).groupBy("cluster")
+    joined = parts.where("component != node").select(F.col("component").alias("a"), F.col("node").alias("b"))
+    largest = (parts.where("blocks > 1").groupBy("cluster", "component").agg(F.count("*").alias("held")).groupBy("cluster")
                .agg(F.max_by("component", F.struct("held", "component")).alias("largest"), F.max("held").alias("inside"),
                     _blocks(F.sum("held") - F.max("held")).alias("outer"))
                .where("outer > 0").withColumn("inner", _blocks(F.col("inside"))))
@@ -199,9 +204,8 @@ def _cluster_links(texts: DataFrame, clusters: DataFrame, work: str, words: int,
     meet = (parts.join(largest, "cluster").withColumn("own", own)
             .withColumn("other", F.explode(F.array_except(others, F.array("own"))))
             .select("node", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")))
-    paths.append(f"{work}/links-{len(paths)}")
-    _compare(texts.join(meet, "node"), words, percent, paths[-1])
-    return spark.read.parquet(*paths)
+    _compare(texts.join(meet, "node"), words, percent, f"{work}/last-links")
+    return joined.unionByName(spark.read.parquet(f"{work}/last-links"))
 
 
 def _candidates(sets: DataFrame, work: str, percent: int) -> DataFrame:
