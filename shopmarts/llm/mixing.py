@@ -5,7 +5,8 @@ A source takes as many words as its target says: whole rounds over all its block
 of one. In each round, slot j takes the block that a pseudorandom permutation of the source's
 block numbers gives for j, so no order is sorted or stored. Every slot draws its output shard
 at random: given the sources' totals, the number of blocks that a shard gets from each source
-is multinomial. The slots are then joined with the blocks' contents by block number.
+is multinomial. The slots are then joined with the blocks' contents by block number, and the
+mixed documents are stored shard by shard in the order of their slots.
 
 All random choices are hashes of the seed and the numbers involved, so reruns agree. A source
 of any size is spread over as many tasks as its blocks need.
@@ -21,7 +22,7 @@ from shopmarts.session import fresh_dir
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 1024
-SHARD_WORDS = 1 << 24
+SHARD_WORDS = 1 << 20
 ROUNDS = 24
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
@@ -81,7 +82,7 @@ def _placed(sizes: DataFrame, rows: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS,
-                block_words: int = BLOCK_WORDS, seed: int = 1) -> tuple[DataFrame, DataFrame]:
+                block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = 1) -> tuple[DataFrame, DataFrame]:
     """The documents' places in their sources, and the pieces of them that the mix takes.
 
     Documents: (doc_id, source, size, digest, number, source_size, target, first). Pieces:
@@ -128,7 +129,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
                          + F.when(slot > F.col("short"), lacking).otherwise(0))
              .where("left > 0"))
     total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    shard = F.pmod(F.xxhash64(number, "repeat", "slot", F.lit(seed)), F.lit(total // SHARD_WORDS + 1))
+    shard = F.pmod(F.xxhash64(number, "repeat", "slot", F.lit(seed)), F.lit(total // shard_words + 1))
     slots = slots.select("number", "block", "slot", "repeat", "left", shard.alias("shard"))
     taken = F.least("words", F.col("left") - F.col("at"))
     pieces = (slots.join(parts, ["number", "block"]).where(F.col("left") > F.col("at"))
@@ -136,32 +137,45 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     return placed, pieces
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix as documents with the columns of ``docs``.
+def mixed_documents(docs: DataFrame, with_shard: bool = False, **options) -> DataFrame:
+    """The mix as documents with the columns of ``docs``, ``with_shard`` also the number ``shard``.
 
     A document that a round takes whole keeps its text; of one taken in part, each part is a row
     with the part's words, one space between them. Column n_chars, if there, is renewed.
+
+    Each shard lies in one partition, in the order of its slots, so every stretch of the stored result
+    has the drawn mix of sources. A row that fills several slots is at the place of its first.
     """
     _, pieces = mix_sources(docs, **options)
-    key = ["doc_id", "digest"]
-    docs = docs.withColumn("digest", F.xxhash64(F.col("text").cast("string")))
-    columns = [c for c in docs.columns if c != "digest"]
+    columns = docs.columns
     # Parts of one document in one round that follow each other are one part again.
     run = Window.partitionBy("number", "first", "doc_id", "digest", "repeat").orderBy("from_word")
     begins = F.coalesce(F.col("from_word") > F.lag(F.col("from_word") + F.col("words")).over(run), F.lit(False))
     parts = (pieces.withColumn("begins", begins.cast("int")).withColumn("part", F.sum("begins").over(run))
-             .groupBy("number", "first", *key, "repeat", "part")
-             .agg(F.min("from_word").alias("from_word"), F.sum("words").alias("words"))
-             .select(F.col("doc_id").alias("taken_id"), F.col("digest").alias("taken_digest"), "from_word", "words"))
-    texts = docs.dropDuplicates(key)
-    joined = texts.join(parts, texts.doc_id.eqNullSafe(parts.taken_id) & (texts.digest == parts.taken_digest))
+             .groupBy("number", "first", "doc_id", "digest", "repeat", "part")
+             .agg(F.min("from_word").alias("from_word"), F.sum("words").alias("words"),
+                  F.min_by(F.struct("shard", "slot"), "from_word").alias("place"))
+             .select(*_text_key("digest"), "from_word", "words", "place"))
+    # The join needs the partitioning by which repeated rows were dropped, so texts are shuffled once for both.
+    key = ["known_id", "no_id", "text_digest"]
+    texts = docs.select("*", *_text_key(F.xxhash64(F.col("text").cast("string")))).dropDuplicates(key)
     words = F.filter(F.split("text", SPACE), lambda word: word != "")
     text = F.when(F.regexp_count("text", F.lit(WORD)) == F.col("words"), F.col("text")).otherwise(
         F.array_join(F.slice(words, (F.col("from_word") + 1).cast("int"), F.col("words").cast("int")), " "))
-    out = joined.withColumn("text", text).select(*columns)
+    shard = F.col("place.shard")
+    out = (texts.join(parts, key).withColumn("text", text).repartition(shard)
+           .sortWithinPartitions(shard, "place.slot", "known_id", "text_digest", "from_word")
+           .select(*columns, *([shard.alias("shard")] if with_shard else [])))
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else out
 
 
+def _text_key(digest: Column | str) -> list[Column]:
+    """Columns without NULL that name a document's id and text."""
+    doc_id = F.col("doc_id").cast("long")
+    return [F.coalesce(doc_id, F.lit(0)).alias("known_id"), doc_id.isNull().alias("no_id"),
+            (F.col(digest) if isinstance(digest, str) else digest).alias("text_digest")]
+
+
 def taken_words(placed: DataFrame, pieces: DataFrame) -> DataFrame:
     """(doc_id, size, source_size, target, taken): the words that the mix takes of each document."""
     taken = pieces.groupBy("number", "first").agg(F.sum("words").alias("taken"))
