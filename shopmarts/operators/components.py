@@ -4,7 +4,7 @@ Every round joins each node's larger neighbours to its smallest neighbour, then
 node's smaller neighbours to the smallest of them. Trees flatten into stars whose centre
 is the smallest id of the component; a chain's length roughly halves each round, so the
 rounds grow with the logarithm of the longest chain. There is no round limit: the links
-only ever move to smaller ids, so the process ends.
+only ever move to smaller ids, so the process ends, as soon as only stars are left.
 
 Each round's links are written to the shared folder and read back, so lineage stays short
 and a lost executor costs one round at most; the round before is deleted once it is no
@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from shopmarts.session import drop_dir, fresh_dir
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Number of links and an order-free checksum of them."""
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+def _flat(edges: DataFrame) -> bool:
+    """Whether all links lead straight to centres: no node has two smaller neighbours, or a smaller and a larger one."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where(F.col("up") + F.col("down") > 1).agg(F.count("*")).first()[0] == 0
 
 
 def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -36,8 +39,8 @@ def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
     edges = spark.read.parquet(f"{work}/links-0")
     loops = edges.where("u = v").select("u", "v")
     edges = edges.where("u > v")
-    state, round_no = _state(edges), 0
-    while True:
+    round_no = 0
+    while not _flat(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         centre = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         large = (both.where("v > u").join(centre, "u")
@@ -51,9 +54,6 @@ def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
         edges = spark.read.parquet(f"{work}/links-{round_no}")
         if round_no > 1:
             drop_dir(spark, f"{work}/links-{round_no - 1}")
-        before, state = state, _state(edges)
-        if state == before:
-            break
     stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     centres = edges.select(F.col("v").alias("node"), F.col("v").alias("component"))
     alone = loops.select(F.col("u").alias("node"), F.col("v").alias("component"))
