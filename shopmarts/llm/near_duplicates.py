@@ -13,8 +13,8 @@ candidates are decided on their full sets.
 - Skip: a prefix posting with over ``LONG_LIST`` documents isn't joined with itself. Its
   documents are put into one cluster instead, whatever their matches.
 - Clusters of candidates are compared on full sets in blocks of about ``BLOCK`` documents, so
-  a large cluster is spread over many tasks. Blocks that turn out to be near copies of
-  each other go on as one document. A task returns a spanning tree of its links, not all pairs.
+  a large cluster is spread over many tasks. Documents found to be near copies of
+  each other go on as one. A task returns a spanning tree of its links, not all pairs.
 
 Documents without words have an empty set and are linked with nothing. Rows that repeat a
 doc_id are rows of their own, with the component that their text gives.
@@ -122,22 +122,22 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
-def _compare(texts: DataFrame, words: int, percent: int, path: str) -> None:
-    """Store at ``path`` the links (a, b) among each group (cluster, left, right) of ``texts``; every b
-    is joined with its group's a and is no a itself."""
+def _compare(texts: DataFrame, words: int, percent: int, path: str, name: str = "node") -> None:
+    """Store at ``path`` the links (a, b) between the ``name`` of similar rows in each group (cluster, left,
+    right) of ``texts``. Between nodes, every b is joined with the smallest node of its component in the group."""
     def prepare(batch: pa.RecordBatch) -> list:
-        return list(zip(batch.column("node").to_pylist(), shingle_sets(*utf8(batch.column("text")), words)))
+        sets = shingle_sets(*utf8(batch.column("text")), words)
+        return list(zip(batch.column("node").to_pylist(), zip(batch.column("name").to_pylist(), sets)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, items in by_key(batches, ["cluster", "left", "right"], prepare):
-            items = list(dict(items).items())  # rows that repeat an id and a text are one node
-            links = spanning_links([s for _, s in items], percent)
+            found = dict(items)  # rows that repeat an id and a text are one node
+            names, sets = zip(*(found[node] for node in sorted(found)))
+            links = {(names[i], names[j]) for i, j in spanning_links(sets, percent) if names[i] != names[j]}
             if links:
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([items[i][0] for i, _ in links], pa.int64()),
-                    pa.array([items[j][0] for _, j in links], pa.int64())], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(end, pa.int64()) for end in zip(*links)], names=["a", "b"])
     key = ["cluster", "left", "right"]
-    (texts.select(*key, "node", "text").repartition(*key).sortWithinPartitions(*key)
+    (texts.select(*key, "node", F.col(name).alias("name"), "text").repartition(*key).sortWithinPartitions(*key)
      .mapInArrow(run, "a long, b long").write.parquet(path))
 
 
@@ -150,9 +150,9 @@ def _blocks(count: Column) -> Column:
     return F.ceil(count / F.lit(BLOCK)).cast("int")
 
 
-def _cluster_links(texts: DataFrame, clusters: DataFrame, work: str, words: int, percent: int) -> DataFrame:
-    """(a, b): links that join the documents of ``clusters`` (cluster, node) into the components of
-    the similarity; ``texts`` has (node, text) of all of them.
+def _cluster_components(texts: DataFrame, clusters: DataFrame, work: str, words: int, percent: int) -> DataFrame:
+    """(node, component): the components of the similarity among the documents of ``clusters``
+    (cluster, node), named by their smallest node; ``texts`` has (node, text) of all of them.
 
     A cluster of one block is compared at once. In a larger one, each block is compared in itself
     first. One document of each component found goes on to the next round, in new blocks, as long
@@ -167,7 +167,7 @@ def _cluster_links(texts: DataFrame, clusters: DataFrame, work: str, words: int,
     _compare(texts.join(active, "node").select("*", *_in_one_block(0)), words, percent, paths[0])
     large = active.where("blocks > 1").drop("blocks")
     if large.isEmpty():
-        return spark.read.parquet(*paths)
+        return _followed(spark, active, paths).select("node", "component")
     texts.join(large, "node").write.parquet(f"{work}/texts")
     texts = spark.read.parquet(f"{work}/texts")
 
@@ -184,14 +184,8 @@ def _cluster_links(texts: DataFrame, clusters: DataFrame, work: str, words: int,
         paths.append(f"{work}/links-{len(paths)}")
         _compare(texts.join(active.drop("cluster"), "node").select("*", *_in_one_block(len(paths))), words, percent, paths[-1])
 
-    # A document's component is the one that went on for it, round after round.
-    parts = spark.read.parquet(f"{work}/round-0").withColumn("component", F.col("node"))
-    for path in paths:
-        links = spark.read.parquet(path)
-        parts = parts.join(links, F.col("component") == links.b, "left").withColumn("component", F.coalesce("a", "component")).drop("a", "b")
-    parts.write.parquet(f"{work}/parts")
+    _followed(spark, spark.read.parquet(f"{work}/round-0"), paths).write.parquet(f"{work}/parts")
     parts = spark.read.parquet(f"{work}/parts")
-    joined = parts.where("component != node").select(F.col("component").alias("a"), F.col("node").alias("b"))
     largest = (parts.where("blocks > 1").groupBy("cluster", "component").agg(F.count("*").alias("held")).groupBy("cluster")
                .agg(F.max_by("component", F.struct("held", "component")).alias("largest"), F.max("held").alias("inside"),
                     _blocks(F.sum("held") - F.max("held")).alias("outer"))
@@ -203,9 +197,22 @@ def _cluster_links(texts: DataFrame, clusters: DataFrame, work: str, words: int,
     others = F.sequence(F.lit(0), F.when(outside, F.col("outer") + F.col("inner")).otherwise(F.col("outer")) - 1)
     meet = (parts.join(largest, "cluster").withColumn("own", own)
             .withColumn("other", F.explode(F.array_except(others, F.array("own"))))
-            .select("node", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")))
-    _compare(texts.join(meet, "node"), words, percent, f"{work}/last-links")
-    return joined.unionByName(spark.read.parquet(f"{work}/last-links"))
+            .select("node", "component", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")))
+    # Components that are linked after all become one. Their links are few, those of documents aren't followed again.
+    _compare(texts.join(meet, "node"), words, percent, f"{work}/last-links", name="component")
+    merged = (linked_components(spark.read.parquet(f"{work}/last-links"), "a", "b")
+              .select(F.col("node").alias("component"), F.col("component").alias("whole")))
+    return parts.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+
+
+def _followed(spark: SparkSession, nodes: DataFrame, paths: list[str]) -> DataFrame:
+    """``nodes`` with ``component``, the document that went on for each of them, round after round."""
+    nodes = nodes.withColumn("component", F.col("node"))
+    for path in paths:
+        links = spark.read.parquet(path)
+        nodes = (nodes.join(links, F.col("component") == links.b, "left")
+                 .withColumn("component", F.coalesce("a", "component")).drop("a", "b"))
+    return nodes
 
 
 def _candidates(sets: DataFrame, work: str, percent: int) -> DataFrame:
@@ -266,7 +273,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
         members = clusters.join(sets, "node").select("node", F.col("doc_id").alias("own_id"), F.col("digest").alias("own_digest"))
         texts = (digested.join(members, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("digest") == F.col("own_digest")))
                  .select("node", "text"))
-        linked = linked_components(_cluster_links(texts, clusters, f"{work}/compared", words, percent), "a", "b")
+        linked = _cluster_components(texts, clusters, f"{work}/compared", words, percent)
         named = sets.select("high", "low", "node", "doc_id").join(linked, "node", "left")
         named = named.withColumn("component", F.coalesce("component", "node"))
         smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
