@@ -22,7 +22,7 @@ doc_id are rows of their own, with the component that their text gives.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from shopmarts.llm.groups import by_key
 from shopmarts.llm.words import mix, shingle_sets, utf8
 from shopmarts.operators.components import linked_components
-from shopmarts.session import drop_dir, fresh_dir, short_shuffles
+from shopmarts.session import drop_dir, fresh_dir, measured_broadcasts, short_shuffles
 
 COORDINATES = 24
 LEAST_MATCHES = 9
@@ -150,9 +150,9 @@ def _blocks(count: Column) -> Column:
     return F.ceil(count / F.lit(BLOCK)).cast("int")
 
 
-def _cluster_components(texts: DataFrame, clusters: DataFrame, work: str, words: int, percent: int) -> DataFrame:
+def _cluster_components(with_text: Callable[[DataFrame], DataFrame], clusters: DataFrame, work: str, words: int, percent: int) -> DataFrame:
     """(node, component): the components of the similarity among the documents of ``clusters``
-    (cluster, node), named by their smallest node; ``texts`` has (node, text) of all of them.
+    (cluster, node), named by their smallest node; ``with_text`` adds ``text`` to rows of nodes.
 
     A cluster of one block is compared at once. In a larger one, each block is compared in itself
     first. One document of each component found goes on to the next round, in new blocks, as long
@@ -164,11 +164,11 @@ def _cluster_components(texts: DataFrame, clusters: DataFrame, work: str, words:
     sizes = clusters.groupBy("cluster").agg(_blocks(F.count("*")).alias("blocks"))
     clusters.join(sizes, "cluster").write.parquet(f"{work}/round-0")
     active, paths = spark.read.parquet(f"{work}/round-0"), [f"{work}/links-0"]
-    _compare(texts.join(active, "node").select("*", *_in_one_block(0)), words, percent, paths[0])
+    _compare(with_text(active.select("*", *_in_one_block(0))), words, percent, paths[0])
     large = active.where("blocks > 1").drop("blocks")
     if large.isEmpty():
         return _followed(spark, active, paths).select("node", "component")
-    texts.join(large, "node").write.parquet(f"{work}/texts")
+    with_text(large).select("node", "text", "cluster").write.parquet(f"{work}/texts")
     texts = spark.read.parquet(f"{work}/texts")
 
     while True:
@@ -257,7 +257,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     work = fresh_dir(spark, "near-duplicates")
-    with short_shuffles(spark):
+    with short_shuffles(spark), measured_broadcasts(spark):
         digested = docs.withColumn("digest", F.xxhash64("text"))
         digested.mapInArrow(_sign(words), "node long, doc_id long, digest long, n_shingles long, high long, low long, "
                                       "postings array<long>").write.parquet(f"{work}/rows")
@@ -271,9 +271,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
         clusters.select("node", F.col("component").alias("cluster")).write.parquet(f"{work}/clusters")
         clusters = spark.read.parquet(f"{work}/clusters")
         members = clusters.join(sets, "node").select("node", F.col("doc_id").alias("own_id"), F.col("digest").alias("own_digest"))
-        texts = (digested.join(members, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("digest") == F.col("own_digest")))
-                 .select("node", "text"))
-        linked = _cluster_components(texts, clusters, f"{work}/compared", words, percent)
+
+        def with_text(nodes: DataFrame) -> DataFrame:
+            placed = members.join(nodes, "node")  # before the texts, which are then moved once
+            return digested.join(placed, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("digest") == F.col("own_digest")))
+        linked = _cluster_components(with_text, clusters, f"{work}/compared", words, percent)
         named = sets.select("high", "low", "node", "doc_id").join(linked, "node", "left")
         named = named.withColumn("component", F.coalesce("component", "node"))
         smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -282,7 +284,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
             drop_dir(spark, f"{work}/{done}")
     named = spark.read.parquet(f"{work}/named")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return (rows.join(named, ["high", "low"], "left")
+    return (rows.join(named.hint("merge"), ["high", "low"], "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept"), "digest", "component"))
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmarts.session import drop_dir, fresh_dir
+from shopmarts.session import drop_dir, fresh_dir, measured_broadcasts
 
 
 def _flat(edges: DataFrame) -> bool:
@@ -33,27 +33,28 @@ def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
     reachable. Links with a NULL end are ignored; a link to itself gives a component of one."""
     spark = links.sparkSession
     work = fresh_dir(spark, "components")
-    links = links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
-     .write.parquet(f"{work}/links-0"))
-    edges = spark.read.parquet(f"{work}/links-0")
-    loops = edges.where("u = v").select("u", "v")
-    edges = edges.where("u > v")
-    round_no = 0
-    while not _flat(edges):
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        centre = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = (both.where("v > u").join(centre, "u")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-        centre = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(centre, "u").where("v > m")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .unionByName(centre.withColumnRenamed("m", "v")).distinct())
-        round_no += 1
-        small.write.parquet(f"{work}/links-{round_no}")
-        edges = spark.read.parquet(f"{work}/links-{round_no}")
-        if round_no > 1:
-            drop_dir(spark, f"{work}/links-{round_no - 1}")
+    with measured_broadcasts(spark):
+        links = links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+        (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+         .write.parquet(f"{work}/links-0"))
+        edges = spark.read.parquet(f"{work}/links-0")
+        loops = edges.where("u = v").select("u", "v")
+        edges = edges.where("u > v")
+        round_no = 0
+        while not _flat(edges):
+            both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+            centre = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+            large = (both.where("v > u").join(centre, "u")
+                     .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+            centre = large.groupBy("u").agg(F.min("v").alias("m"))
+            small = (large.join(centre, "u").where("v > m")
+                     .select(F.col("v").alias("u"), F.col("m").alias("v"))
+                     .unionByName(centre.withColumnRenamed("m", "v")).distinct())
+            round_no += 1
+            small.write.parquet(f"{work}/links-{round_no}")
+            edges = spark.read.parquet(f"{work}/links-{round_no}")
+            if round_no > 1:
+                drop_dir(spark, f"{work}/links-{round_no - 1}")
     stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     centres = edges.select(F.col("v").alias("node"), F.col("v").alias("component"))
     alone = loops.select(F.col("u").alias("node"), F.col("v").alias("component"))
