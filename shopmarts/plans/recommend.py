@@ -4,6 +4,9 @@ Customers are grouped by the mix of categories in their purchases. Within a grou
 are ranked by the share of its customers who bought them, drawn towards the share among all
 customers where the group is small. A customer with n products needs the first n + 10 places of
 that ranking at most, so the work grows with the purchases and not with customers times products.
+
+Tables with a row per customer, or several, are joined by sorting. Their files are small for their rows, so
+Spark would take them for small tables and gather them in the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -58,7 +61,7 @@ def recommend_products(lines: DataFrame, before: dt.date, count: int = 10, group
     _groups(bought, groups, width).write.parquet(groups_path)
     members = spark.read.parquet(groups_path)
     sizes = members.groupBy("segment").agg(F.count("*").alias("members"))
-    buyers = (bought.join(members, "customer_id").groupBy("segment", "product_id").agg(F.count("*").alias("buyers")))
+    buyers = (bought.join(members.hint("merge"), "customer_id").groupBy("segment", "product_id").agg(F.count("*").alias("buyers")))
     overall = buyers.groupBy("product_id").agg((F.sum("buyers") / F.lit(customers)).alias("share"))
     # Every group ranks every product, so a place in the order of all groups gives that in one.
     grid = overall.select("product_id", "share", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("segment"))
@@ -68,6 +71,6 @@ def recommend_products(lines: DataFrame, before: dt.date, count: int = 10, group
     ranked = global_row_number(scored, [F.col("segment"), F.col("score").desc(), F.col("product_id")], "place")
     ranked = ranked.withColumn("place", F.pmod(F.col("place") - 1, F.lit(products)) + 1)
     wanted = members.select("customer_id", "segment", F.explode(F.sequence(F.lit(1).cast("long"), F.col("products") + count)).alias("place"))
-    offered = wanted.join(ranked, ["segment", "place"]).join(bought, ["customer_id", "product_id"], "left_anti")
+    offered = wanted.hint("merge").join(ranked, ["segment", "place"]).join(bought.hint("merge"), ["customer_id", "product_id"], "left_anti")
     return (top_k_per_group(offered, ["customer_id"], [F.col("place")], count)
             .select("customer_id", "rank", "product_id", "score"))

@@ -1,9 +1,12 @@
 """Tables that grow with the business are not gathered in the driver, however small their files are."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from shopmarts.llm import near_duplicates
 from shopmarts.operators.components import linked_components
+from shopmarts.plans import recommend
 from shopmarts.session import fresh_dir, measured_broadcasts
 
 
@@ -32,3 +35,12 @@ def test_components_and_near_duplicates_measure_first(spark, monkeypatch):
     assert seen and set(seen) == {"-1"}
     assert linked_components(spark.createDataFrame([(3, 2), (2, 1)], "a long, b long"), "a", "b").count() == 3
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
+
+
+def test_recommendations_join_customers_by_sorting(spark):
+    lines = spark.createDataFrame(
+        [(c, p, f"c{p % 2}", "completed", dt.date(2025, 1, 1)) for c in range(6) for p in range(c % 3 + 1)],
+        "customer_id long, product_id long, category string, order_status string, order_date date")
+    plan = executed_plan(recommend.recommend_products(lines, dt.date(2025, 10, 1), count=2, groups=2))
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("SortMergeJoin") == 2
