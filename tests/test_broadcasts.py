@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shopmarts.llm import near_duplicates
 from shopmarts.operators.components import linked_components
+from shopmarts.operators.skew import spread_join
 from shopmarts.plans import recommend
 from shopmarts.session import fresh_dir, measured_broadcasts
 
@@ -44,3 +45,12 @@ def test_recommendations_join_customers_by_sorting(spark):
     plan = executed_plan(recommend.recommend_products(lines, dt.date(2025, 10, 1), count=2, groups=2))
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("SortMergeJoin") == 2
+
+
+def test_copies_for_shares_are_not_broadcast(spark):
+    path = fresh_dir(spark, "products")
+    spark.range(50).select("id", F.lit("name").alias("name")).write.parquet(path)
+    rows = spark.range(1000).select((F.col("id") % 60).alias("id"), F.col("id").alias("order_id"))
+    joined = spread_join(rows, spark.read.parquet(path), "id", by="order_id")
+    assert "BroadcastExchange" not in executed_plan(joined)
+    assert joined.count() == 840
