@@ -1,13 +1,14 @@
 """Tables that grow with the business are not gathered in the driver, however small their files are."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from shopmarts.llm import near_duplicates
 from shopmarts.operators.components import linked_components
 from shopmarts.operators.skew import spread_join
-from shopmarts.plans import recommend
+from shopmarts.plans import marts, recommend
 from shopmarts.session import fresh_dir, measured_broadcasts
 
 
@@ -54,3 +55,13 @@ def test_copies_for_shares_are_not_broadcast(spark):
     joined = spread_join(rows, spark.read.parquet(path), "id", by="order_id")
     assert "BroadcastExchange" not in executed_plan(joined)
     assert joined.count() == 840
+
+
+def test_orders_are_rolled_up_without_grouping_lines_by_product(spark):
+    lines = spark.createDataFrame(
+        [(1, 7, 2), (1, 7, 3), (1, 8, 1), (1, None, 1), (2, None, 4)], "order_id long, product_id long, quantity int")
+    lines = lines.withColumns({c: F.lit(1).cast("decimal(18,4)") for c in ("line_total", "line_cost", "line_profit")})
+    rollup = marts.order_rollup(lines)
+    assert {r.order_id: (r.distinct_products, r.total_items) for r in rollup.collect()} == {1: (2, 7), 2: (0, 4)}
+    assert dict(rollup.dtypes)["distinct_products"] == "bigint"
+    assert not re.search(r"keys=\[order_id#\d+L?, product_id", executed_plan(rollup))
