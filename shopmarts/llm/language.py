@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from shopmarts.session import fresh_dir
+from shopmarts.session import fresh_dir, small_batches
 
 SYMBOLS = 128
 UNKNOWN = "und"
@@ -244,10 +244,11 @@ def label_languages(docs: DataFrame, columns: list[str] | None = None) -> DataFr
     empty result.
     """
     docs = docs.withColumn("held_out", held_out())
-    model = learn_languages(docs.where("not held_out"))
     wanted = [c for c in dict.fromkeys([*(columns or docs.columns), "held_out"]) if c != "rejected"]
     path = fresh_dir(docs.sparkSession, "languages")
-    identify_languages(docs, model, list(dict.fromkeys([*wanted, "lang"]))).write.parquet(path)
+    with small_batches(docs.sparkSession):
+        model = learn_languages(docs.where("not held_out"))
+        identify_languages(docs, model, list(dict.fromkeys([*wanted, "lang"]))).write.parquet(path)
     found = with_rejections(docs.sparkSession.read.parquet(path))
     return found.select(*wanted, "lang_pred", "score", "cross_entropy", "rejected")
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from shopmarts.llm.groups import by_key
 from shopmarts.llm.words import mix, shingle_sets, utf8
 from shopmarts.operators.components import linked_components
-from shopmarts.session import drop_dir, fresh_dir, measured_broadcasts, short_shuffles
+from shopmarts.session import drop_dir, fresh_dir, measured_broadcasts, short_shuffles, small_batches
 
 COORDINATES = 24
 LEAST_MATCHES = 9
@@ -257,7 +257,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     work = fresh_dir(spark, "near-duplicates")
-    with short_shuffles(spark), measured_broadcasts(spark):
+    with short_shuffles(spark), measured_broadcasts(spark), small_batches(spark):
         digested = docs.withColumn("digest", F.xxhash64("text"))
         digested.mapInArrow(_sign(words), "node long, doc_id long, digest long, n_shingles long, high long, low long, "
                                       "postings array<long>").write.parquet(f"{work}/rows")

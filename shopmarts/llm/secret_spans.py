@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shopmarts.session import drop_dir, fresh_dir
+from shopmarts.session import TEXTS_AT_ONCE, drop_dir, fresh_dir, small_batches
 
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -323,9 +323,10 @@ def learn_secrets(docs: DataFrame, sample: int = SAMPLE) -> SecretField:
     neighbours. Words of more than ``LONGEST_LEARNED`` characters are found later, but not learned
     from. The corpus is read once, and about twice the sample is looked at to choose it."""
     spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "secret-words")
-    (docs.select(F.col("text").cast("string"))
-     .mapInArrow(_examples, "word string, before string, after string, spans string, whole string")
-     .withColumn("order", F.xxhash64("word", "before", "after")).write.parquet(path))
+    with small_batches(spark):
+        (docs.select(F.col("text").cast("string"))
+         .mapInArrow(_examples, "word string, before string, after string, spans string, whole string")
+         .withColumn("order", F.xxhash64("word", "before", "after")).write.parquet(path))
     found, rows = spark.read.parquet(path), []
     for kind in (F.col("spans") != "", F.col("spans") == ""):
         words = found.where(kind)
@@ -383,13 +384,20 @@ def redact(text: str | None, spans: str) -> str | None:
     return "".join([*parts, text[last:]])
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``TEXTS_AT_ONCE``, so that few changed texts are held."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def redact_documents(docs: DataFrame) -> DataFrame:
     """Documents with the columns they had and all secrets replaced; n_chars, if there, is renewed."""
     shared = docs.sparkSession.sparkContext.broadcast(learn_secrets(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field = shared.value
-        for batch in batches:
+        for batch in _in_parts(batches):
             texts = []
             for value in batch.column("text"):
                 text = value.as_py()
