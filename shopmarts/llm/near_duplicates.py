@@ -164,12 +164,13 @@ def _cluster_components(with_text: Callable[[DataFrame], DataFrame], clusters: D
     sizes = clusters.groupBy("cluster").agg(_blocks(F.count("*")).alias("blocks"))
     clusters.join(sizes, "cluster").write.parquet(f"{work}/round-0")
     active, paths = spark.read.parquet(f"{work}/round-0"), [f"{work}/links-0"]
-    _compare(with_text(active.select("*", *_in_one_block(0))), words, percent, paths[0])
-    large = active.where("blocks > 1").drop("blocks")
-    if large.isEmpty():
-        return _followed(spark, active, paths).select("node", "component")
-    with_text(large).select("node", "text", "cluster").write.parquet(f"{work}/texts")
+    # Looking up texts moves all documents, so it is done once for all comparisons.
+    with_text(active).select("node", "text", "cluster", "blocks").write.parquet(f"{work}/texts")
     texts = spark.read.parquet(f"{work}/texts")
+    _compare(texts.select("*", *_in_one_block(0)), words, percent, paths[0])
+    if active.where("blocks > 1").isEmpty():
+        return _followed(spark, active, paths).select("node", "component")
+    texts = texts.where("blocks > 1").drop("blocks")
 
     while True:
         joined = spark.read.parquet(paths[-1]).select(F.col("b").alias("node"), F.lit(True).alias("joined"))
@@ -217,7 +218,7 @@ def _followed(spark: SparkSession, nodes: DataFrame, paths: list[str]) -> DataFr
 
 def _candidates(sets: DataFrame, work: str, percent: int) -> DataFrame:
     """(a, b): pairs that agree in enough coordinates, and each document of a long prefix
-    posting with the posting's first document."""
+    posting with the posting's first document, once per posting."""
     spark = sets.sparkSession
     postings = sets.select(F.explode("postings").alias("posting"), "node")
     common = postings.groupBy("posting").agg(F.count("*").alias("held")).where("held > 1")
@@ -240,7 +241,7 @@ def _candidates(sets: DataFrame, work: str, percent: int) -> DataFrame:
              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
     long = prefix.where(F.col("held") > LONG_LIST).select("posting", "node")
     first = long.groupBy("posting").agg(F.min("node").alias("b"))
-    return pairs.unionByName(long.join(first, "posting").select(F.col("node").alias("a"), "b").distinct())
+    return pairs.unionByName(long.join(first, "posting").select(F.col("node").alias("a"), "b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,

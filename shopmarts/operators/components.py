@@ -44,8 +44,8 @@ def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
         while not _flat(edges):
             both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
             centre = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-            large = (both.where("v > u").join(centre, "u")
-                     .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+            # Equal links go on to the end of the round: there are no more of them than links before it.
+            large = both.where("v > u").join(centre, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
             centre = large.groupBy("u").agg(F.min("v").alias("m"))
             small = (large.join(centre, "u").where("v > m")
                      .select(F.col("v").alias("u"), F.col("m").alias("v"))

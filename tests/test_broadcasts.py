@@ -39,6 +39,18 @@ def test_components_and_near_duplicates_measure_first(spark, monkeypatch):
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
 
 
+def test_texts_of_large_clusters_are_looked_up_once(spark, monkeypatch):
+    lookups = []
+    compare = near_duplicates._cluster_components
+    monkeypatch.setattr(near_duplicates, "_cluster_components", lambda with_text, *rest: compare(
+        lambda nodes: lookups.append(1) or with_text(nodes), *rest))
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2)
+    text = " ".join(f"word{i}" for i in range(60))  # made up for the test
+    docs = spark.createDataFrame([(i, f"{text} end{i}") for i in range(7)], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
+    assert len(lookups) == 1
+
+
 def test_recommendations_join_customers_by_sorting(spark):
     lines = spark.createDataFrame(
         [(c, p, f"c{p % 2}", "completed", dt.date(2025, 1, 1)) for c in range(6) for p in range(c % 3 + 1)],
