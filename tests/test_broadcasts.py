@@ -77,3 +77,16 @@ def test_orders_are_rolled_up_without_grouping_lines_by_product(spark):
     assert {r.order_id: (r.distinct_products, r.total_items) for r in rollup.collect()} == {1: (2, 7), 2: (0, 4)}
     assert dict(rollup.dtypes)["distinct_products"] == "bigint"
     assert not re.search(r"keys=\[order_id#\d+L?, product_id", executed_plan(rollup))
+
+
+def test_days_are_rolled_up_without_repeating_the_fact(spark):
+    day, other = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    fct = spark.createDataFrame(
+        [(1, 10, day, "cancelled", 1), (1, 11, day, "completed", 2), (1, 11, day, "completed", 2), (2, 10, day, None, 4),
+         (1, 10, other, "pending", 8), (3, 12, None, "completed", 16), (3, 12, None, "completed", 16)],
+        "order_id long, customer_id long, order_date date, status string, total_items long")
+    fct = fct.withColumns({c: F.col("total_items").cast("decimal(28,4)") for c in ("total_revenue", "total_cost", "total_profit")})
+    rollup = marts.daily_rollup(fct)
+    assert {r.sales_date: (r.total_orders, r.completed_orders, r.unique_customers, r.total_items_sold, r._completed_rows)
+            for r in rollup.collect()} == {day: (2, 1, 2, 4, 2), other: (1, 0, 1, 0, 0), None: (1, 1, 1, 32, 2)}
+    assert "Expand" not in executed_plan(rollup)
